@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 
+_ZONED = r"^(.*\d:\d\d(?::\d\d(?:\.\d+)?)?)(Z|[+-]\d\d:?\d\d)$"
+_OFFSET = r"([+-])(\d\d):?(\d\d)$"
+
+
 def bar_time_sql(x: str) -> str:
-    """Bar time text to a UTC timestamp: offsets applied, bare dates at midnight."""
+    """Bar time text to a UTC timestamp: zones applied, bare dates at midnight."""
     t = f"trim({x})"
-    return (
-        f"(CASE WHEN regexp_matches({t}, '\\d[+-]\\d{{2}}:?\\d{{2}}$') THEN "
-        f"TRY_CAST(substr({t}, 1, 19) AS TIMESTAMP) - to_seconds("
-        f"(CASE WHEN regexp_extract({t}, '([+-])(\\d{{2}}):?(\\d{{2}})$', 1) = '-' THEN -1 ELSE 1 END) * "
-        f"(CAST(regexp_extract({t}, '([+-])(\\d{{2}}):?(\\d{{2}})$', 2) AS BIGINT) * 3600 + "
-        f"CAST(regexp_extract({t}, '([+-])(\\d{{2}}):?(\\d{{2}})$', 3) AS BIGINT) * 60)) "
-        f"ELSE TRY_CAST({t} AS TIMESTAMP) END)"
-    )
+    local = f"regexp_extract({t}, '{_ZONED}', 1)"
+    zone = f"regexp_extract({t}, '{_ZONED}', 2)"
+    secs = (f"(CASE WHEN {zone} = 'Z' THEN 0 ELSE "
+            f"(CASE WHEN regexp_extract({zone}, '{_OFFSET}', 1) = '-' THEN -1 ELSE 1 END) * "
+            f"(CAST(regexp_extract({zone}, '{_OFFSET}', 2) AS BIGINT) * 3600 + "
+            f"CAST(regexp_extract({zone}, '{_OFFSET}', 3) AS BIGINT) * 60) END)")
+    return (f"(CASE WHEN {local} <> '' THEN TRY_CAST({local} AS TIMESTAMP) - to_seconds({secs}) "
+            f"ELSE TRY_CAST({t} AS TIMESTAMP) END)")
+
+
+def is_nan_sql(x: str) -> str:
+    """NaN test that survives DuckDB's statistics folding (Parquet stats omit NaN)."""
+    return f"(lower(CAST({x} AS VARCHAR)) = 'nan')"
 
 
 def nan_null_sql(x: str) -> str:
-    return f"(CASE WHEN isnan({x}) THEN NULL ELSE {x} END)"
+    return f"(CASE WHEN {is_nan_sql(x)} THEN NULL ELSE {x} END)"
 
 
 def series_window(frame: str = "", keys: str = "symbol, timeframe", order: str = "timestamp") -> str:
