@@ -63,3 +63,15 @@ def week_bucket(ts: Column | str) -> Column:
 
 def month_bucket(ts: Column | str) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month").cast("timestamp_ntz")
+
+
+def parse_number(text: Column | str) -> Column:
+    """Text to double when it is a number, else NULL.
+
+    Spark's cast follows Java and also reads ``1d``, ``2f`` or hexadecimal
+    ``0x1p3``; those are not numbers in provider or lake text.
+    """
+    t = _col(text)
+    last = F.lower(F.substring(F.trim(t), -1, 1))
+    java_only = last.isin("d", "f") | F.lower(t).contains("x")
+    return F.when(~java_only, t.try_cast("double"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.operators import merge, resample
-from barworks.plans.sqltext import bar_time_sql, is_nan_sql, nan_null_sql
+from barworks.plans.sqltext import bar_time_sql, is_nan_sql, nan_null_sql, number_sql
 from barworks.sources import payloads, provider, quotes
 from barworks.sources.tables import read_table
 
@@ -186,11 +186,11 @@ e AS (SELECT *, CASE WHEN function = 'TIME_SERIES_DAILY' THEN 'Time Series (Dail
 s AS (SELECT *, CASE WHEN list_contains(keys, ekey) AND json_type(json_extract(body, '$."' || ekey || '"')) = 'OBJECT'
                      THEN json_extract(body, '$."' || ekey || '"') END AS series FROM e),
 pt AS (SELECT payload_id, symbol, interval, function, pk,
-              TRY_CAST(json_extract_string(series, '$."' || pk || '"."1. open"') AS DOUBLE) AS open,
-              TRY_CAST(json_extract_string(series, '$."' || pk || '"."2. high"') AS DOUBLE) AS high,
-              TRY_CAST(json_extract_string(series, '$."' || pk || '"."3. low"') AS DOUBLE) AS low,
-              TRY_CAST(json_extract_string(series, '$."' || pk || '"."4. close"') AS DOUBLE) AS close,
-              TRY_CAST(json_extract_string(series, '$."' || pk || '"."5. volume"') AS DOUBLE) AS volume
+              {number_sql("json_extract_string(series, '$.\"' || pk || '\".\"1. open\"')")} AS open,
+              {number_sql("json_extract_string(series, '$.\"' || pk || '\".\"2. high\"')")} AS high,
+              {number_sql("json_extract_string(series, '$.\"' || pk || '\".\"3. low\"')")} AS low,
+              {number_sql("json_extract_string(series, '$.\"' || pk || '\".\"4. close\"')")} AS close,
+              {number_sql("json_extract_string(series, '$.\"' || pk || '\".\"5. volume\"')")} AS volume
        FROM (SELECT *, unnest(json_keys(series)) AS pk FROM s WHERE series IS NOT NULL)),
 good AS (SELECT payload_id FROM pt GROUP BY payload_id
          HAVING bool_and(open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL

@@ -66,3 +66,11 @@ ind AS (
          THEN stddev_samp(daily_return_) OVER {w(rows(9))} END AS volatility_10d_,
     CASE WHEN sma_50_ <> 0 THEN close / sma_50_ END AS rs_50_
   FROM ind_c)"""
+
+
+NUMBER_RE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$|^\s*[+-]?(NaN|Infinity|inf)\s*$"
+
+
+def number_sql(x: str) -> str:
+    """Text to double when it is a number, else NULL."""
+    return f"(CASE WHEN regexp_matches({x}, '{NUMBER_RE}') THEN TRY_CAST({x} AS DOUBLE) END)"

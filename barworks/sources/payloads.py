@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barworks.functions.times import parse_number
 from barworks.schemas import OHLCV
 
 TOP = "map<string,string>"
@@ -39,7 +40,7 @@ def _field(point: Column, name: str) -> Column:
 
 
 def _point_ok(point: Column) -> Column:
-    checks = [_field(point, c).try_cast("double").isNotNull() for c in OHLCV]
+    checks = [parse_number(_field(point, c)).isNotNull() for c in OHLCV]
     ok = checks[0]
     for c in checks[1:]:
         ok = ok & c
@@ -89,7 +90,7 @@ def _points(payloads: DataFrame, key: Column) -> DataFrame:
 
 
 def _bar_columns(point: Column) -> list[Column]:
-    return [_field(point, c).try_cast("double").alias(c) for c in OHLCV]
+    return [parse_number(_field(point, c)).alias(c) for c in OHLCV]
 
 
 def parse_series(payloads: DataFrame, function: str) -> DataFrame:
