@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from barworks.session import ship_library
 
 from barworks.functions.times import nan_to_null, parse_bar_time
 from barworks.schemas import INDICATORS, OHLCV
@@ -104,6 +105,7 @@ def fetch_bars(requests: DataFrame, fetcher: Callable[[str, str, str], pd.DataFr
     calls may repeat when a task is retried, so materialise the result once
     before using it twice.
     """
+    ship_library(requests.sparkSession)
     reqs = requests.select("symbol", "interval", "lookback")
     if partitions:
         reqs = reqs.repartition(partitions)
