@@ -131,10 +131,10 @@ d AS (SELECT path, header, i - 1 AS line, string_split(t, ',') AS f FROM l WHERE
 scan AS (SELECT path AS file_path, CAST(line AS INTEGER) AS line, {_field_sql('symbol')} AS symbol,
        {_field_sql('timestamp')} AS timestamp, {_field_sql('timeframe')} AS timeframe,
        {", ".join(f"{number_sql(_field_sql(c))} AS {c}" for c in _NUM)},
-       (len(f) <> len(header) OR {_BAD}) AS bad
+       (len(f) <> len(header) OR {_BAD}) AS bad, header
 FROM d)"""
 
-SCAN_LAKE_SQL = f"WITH {_SCAN} SELECT * FROM scan"
+SCAN_LAKE_SQL = f"WITH {_SCAN} SELECT * EXCLUDE (header) FROM scan"
 
 READ_SNAPSHOT_SQL = f"""WITH {_SCAN}
 SELECT file_path, line, symbol, {bar_time_sql('timestamp')} AS timestamp, timeframe, open, high, low, close, volume
