@@ -53,6 +53,14 @@ def upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.upsert_legacy_bars(target, updates, -1 if base is None else base)
 
 
+def fetch_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars for every watch-list symbol and stored interval, served from the recorded fetches."""
+    from barworks.operators.lookup import request_plan
+    from barworks.sources.tables import watch_list
+    reqs = request_plan(watch_list(read_table(spark, tables_dir, "symbols")))
+    return provider.fetch_from_archive(reqs, _raw(spark, tables_dir))
+
+
 def _payloads(spark, tables_dir):
     return read_table(spark, tables_dir, "provider_payloads")
 
@@ -230,3 +238,10 @@ RECORDS_UPDATED_ON_SQL = f"""WITH r AS ({READ_QUOTE_SNAPSHOTS_SQL}),
 d AS (SELECT CAST(CAST(max(last_updated) AS DATE) AS TIMESTAMP) AS day FROM r)
 SELECT path, coin, last_updated, current_price FROM r, d
 WHERE last_updated >= d.day AND last_updated < d.day + INTERVAL 1 DAY"""
+
+FETCH_BARS_SQL = """WITH req AS (SELECT s.symbol, t.interval, t.lookback FROM symbols s,
+    (VALUES ('1h', '60d'), ('1d', '1y'), ('1wk', '5y'), ('1mo', '10y')) t(interval, lookback) WHERE s.watch_rank IS NOT NULL),
+latest AS (SELECT symbol, interval, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM provider_bars GROUP BY ALL),
+chosen AS (SELECT r.*, l.fetch_id FROM req r JOIN latest l USING (symbol, interval)),
+rows_ AS (SELECT DISTINCT ON (p.fetch_id, p.bar_time) p.*, c.lookback FROM provider_bars p JOIN chosen c USING (fetch_id))
+SELECT symbol, interval, lookback, fetch_id, fetched_at, bar_time, open, high, low, close, volume FROM rows_"""

@@ -135,3 +135,17 @@ def fetch_bars(requests: DataFrame, fetcher: Callable[[str, str, str], pd.DataFr
                 yield pd.concat(out, ignore_index=True)[cols]
 
     return reqs.mapInPandas(run, FETCH_SCHEMA)
+
+
+def fetch_from_archive(requests: DataFrame, archive: DataFrame) -> DataFrame:
+    """Serve fetch requests from recorded provider replies instead of the network.
+
+    Each ``(symbol, interval)`` request gets the rows of the newest recorded
+    fetch for it (retried copies once); requests with nothing recorded are
+    dropped, as empty provider results are.
+    """
+    latest = archive.groupBy("symbol", "interval").agg(
+        F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
+    chosen = requests.select("symbol", "interval", "lookback").join(latest, ["symbol", "interval"])
+    rows = archive.join(chosen.select("fetch_id", "lookback"), "fetch_id").dropDuplicates(["fetch_id", "bar_time"])
+    return rows.select("symbol", "interval", "lookback", "fetch_id", "fetched_at", "bar_time", *OHLCV)
