@@ -54,6 +54,12 @@ def bar_query(requests: DataFrame, bars: DataFrame, legacy: DataFrame, default_l
     resolved = lookup.resolve_sources(requests, bars, legacy) \
         .withColumn("limit_rows", F.coalesce(F.col("limit_rows"), F.lit(default_limit)))
     cols = ["timestamp", "open", "high", "low", "close", "volume"]
+    # No request needs more than the largest limit, so each series is cut to that
+    # many newest bars (a group limit on both sides of the shuffle) before it is
+    # joined to the requests; a popular series is not copied whole per request.
+    most = requests.agg(F.max(F.coalesce(F.col("limit_rows"), F.lit(default_limit)))).first()[0] or default_limit
+    bars = ranking.newest_per_group(bars, ["symbol", "timeframe"], int(most)).drop("rank")
+    legacy = ranking.newest_per_group(legacy, ["symbol"], int(most)).drop("rank")
     rows = lookup._rows_for(resolved.where(F.col("source").isNotNull()), bars, legacy, cols)
     top = ranking.newest_per_group(rows, ["request_id"], 1 << 30).where(F.col("rank") <= F.col("limit_rows"))
     return ranking.oldest_first_positions(top, ["request_id"]).select(
