@@ -30,12 +30,12 @@ def _legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def add_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All seven indicators recomputed over every stored series (stored values ignored)."""
     bars = _bars(spark, tables_dir).select("id", "symbol", "timeframe", "timestamp", "close", "volume")
-    return indicators.add_indicators(bars).select("id", *INDICATOR_OUT)
+    return indicators.add_indicators_scaled(bars).select("id", *INDICATOR_OUT)
 
 
 def _one_indicator(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     bars = _bars(spark, tables_dir).select("id", "symbol", "timeframe", "timestamp", "close", "volume")
-    return indicators.add_indicators(bars, columns=[name]).select("id", name)
+    return indicators.add_indicators_scaled(bars, columns=[name]).select("id", name)
 
 
 def sma_20(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def latest_bars_with_indicators(spark: SparkSession, tables_dir: str, n: int = 1
     """Newest ``n`` hourly bars per symbol, indicators computed over the full series first."""
     bars = _bars(spark, tables_dir).where(F.col("timeframe") == "hourly") \
         .select("symbol", "timeframe", "timestamp", "open", "high", "low", "close", "volume")
-    enriched = indicators.add_indicators(bars)
+    enriched = indicators.add_indicators_scaled(bars)
     top = ranking.latest_bars(enriched, n)
     return top.select("symbol", F.col("position").cast("int"), "timestamp", "open", "high", "low", "close",
                       "volume", *INDICATOR_OUT)

@@ -257,3 +257,24 @@ def test_upsert_is_idempotent_and_keeps_ids(spark):
     a = sorted(tuple(r) for r in once.collect())
     assert a == sorted(tuple(r) for r in twice.collect())
     assert [r for r in a if r[1] == T0][0][5] is None and [r for r in a if r[1] == T0][0][7] == 7
+
+
+def test_split_series_equal_one_window(spark):
+    import random
+    random.seed(5)
+    rows, t = [], T0
+    for i in range(900):
+        t += dt.timedelta(hours=random.choice([1, 1, 30, 400]))
+        close = None if (100 <= i < 330 or random.random() < 0.05) else float(random.randint(1, 90))
+        volume = None if 500 <= i < 760 else float(random.choice([0, 5, 9]))
+        rows.append(("AAA", "hourly", t, close, volume))
+    df = spark.createDataFrame(rows, "symbol string, timeframe string, timestamp timestamp_ntz, close double, "
+                                     "volume double")
+    whole = {r.timestamp: r for r in indicators.add_indicators(df).collect()}
+    for chunk in (200, 257, 640):
+        split = {r.timestamp: r for r in indicators.add_indicators_split(df, chunk).collect()}
+        assert split.keys() == whole.keys()
+        for k, r in whole.items():
+            for c in ("sma_20", "sma_50", "sma_200", "daily_return", "volatility_10d", "volume_change", "rs_50"):
+                assert split[k][c] == pytest.approx(r[c], rel=1e-9, abs=1e-9) if r[c] is not None \
+                    else split[k][c] is None
