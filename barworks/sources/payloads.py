@@ -79,7 +79,7 @@ def _expected_key(function: Column, interval: Column) -> Column:
 
 
 def _points(payloads: DataFrame, key: Column) -> DataFrame:
-    """Explode the series under ``key`` into one row per point, with a payload-level verdict."""
+    """Explode the series under ``key`` into one row per point, with a check over all of its points."""
     top = _parsed(F.col("body"))
     series = _series(top, key)
     staged = payloads.withColumns({
