@@ -34,9 +34,14 @@ def _series(top: Column, key: Column) -> Column:
 
 
 def _field(point: Column, name: str) -> Column:
-    """Value of a point field whose key is ``name`` after dropping the ``N. `` prefix."""
-    stripped = F.transform_keys(point, lambda k, v: F.regexp_replace(k, r"^\d+\.\s*", ""))
-    return F.element_at(stripped, F.lit(name))
+    """Value of a point field (keys already without their ``N. `` prefix)."""
+    return F.element_at(point, F.lit(name))
+
+
+def _strip_prefixes(series: Column) -> Column:
+    """Every point's field names without the ``N. `` prefix (``1. open`` -> ``open``)."""
+    return F.transform_values(series, lambda _k, point: F.transform_keys(
+        point, lambda k, _v: F.regexp_replace(k, r"^\d+\.\s*", "")))
 
 
 def _point_ok(point: Column) -> Column:
@@ -79,14 +84,10 @@ def _expected_key(function: Column, interval: Column) -> Column:
 
 
 def _points(payloads: DataFrame, key: Column) -> DataFrame:
-    """Explode the series under ``key`` into one row per point, with a check over all of its points."""
-    top = _parsed(F.col("body"))
-    series = _series(top, key)
-    staged = payloads.withColumns({
-        "_top": top, "_series": series,
-        "_all_ok": F.forall(F.map_values(series), _point_ok),
-    })
-    return staged
+    """Parse each body once, pick the series under ``key``, and check all of its points."""
+    staged = payloads.withColumn("_top", _parsed(F.col("body")))
+    staged = staged.withColumn("_series", _strip_prefixes(F.from_json(F.element_at(F.col("_top"), key), SERIES)))
+    return staged.withColumn("_all_ok", F.forall(F.map_values(F.col("_series")), _point_ok))
 
 
 def _bar_columns(point: Column) -> list[Column]:
