@@ -32,6 +32,11 @@ def dedupe_provider_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return provider.dedupe_provider_bars(_raw(spark, tables_dir))
 
 
+def revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider fetch: bars it returned and how many a later fetch revised."""
+    return provider.revision_report(_raw(spark, tables_dir))
+
+
 def minute_bars(raw: DataFrame) -> DataFrame:
     """Latest version of each 1-minute bar, rows without all four prices dropped."""
     ones = provider.normalize_history(raw.where(F.col("interval") == "1m"))
@@ -245,3 +250,15 @@ latest AS (SELECT symbol, interval, arg_max(fetch_id, (fetched_at, fetch_id)) AS
 chosen AS (SELECT r.*, l.fetch_id FROM req r JOIN latest l USING (symbol, interval)),
 rows_ AS (SELECT DISTINCT ON (p.fetch_id, p.bar_time) p.*, c.lookback FROM provider_bars p JOIN chosen c USING (fetch_id))
 SELECT symbol, interval, lookback, fetch_id, fetched_at, bar_time, open, high, low, close, volume FROM rows_"""
+
+REVISION_REPORT_SQL = f"""WITH r AS (SELECT DISTINCT ON (fetch_id, bar_time) * FROM provider_bars),
+k AS (SELECT fetch_id, fetched_at, symbol, interval, {_TS} AS ts, close,
+             (CAST(open AS VARCHAR), CAST(high AS VARCHAR), CAST(low AS VARCHAR), CAST(close AS VARCHAR),
+              CAST(volume AS VARCHAR)) AS v FROM r),
+n AS (SELECT *, lead(v) OVER w AS nv, lead(close) OVER w AS nc FROM k
+      WINDOW w AS (PARTITION BY symbol, interval, ts ORDER BY fetched_at, fetch_id))
+SELECT fetch_id, any_value(symbol) AS symbol, any_value(interval) AS interval, count(*) AS bars,
+       CAST(sum(CASE WHEN nv IS NOT NULL AND nv IS DISTINCT FROM v THEN 1 ELSE 0 END) AS BIGINT) AS revised,
+       max(CASE WHEN nv IS NOT NULL AND nv IS DISTINCT FROM v AND NOT {is_nan_sql('abs(nc - close)')}
+                THEN abs(nc - close) END) AS max_close_change
+FROM n GROUP BY fetch_id"""

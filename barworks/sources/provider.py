@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from barworks.session import ship_library
@@ -149,3 +149,26 @@ def fetch_from_archive(requests: DataFrame, archive: DataFrame) -> DataFrame:
     chosen = requests.select("symbol", "interval", "lookback").join(latest, ["symbol", "interval"])
     rows = archive.join(chosen.select("fetch_id", "lookback"), "fetch_id").dropDuplicates(["fetch_id", "bar_time"])
     return rows.select("symbol", "interval", "lookback", "fetch_id", "fetched_at", "bar_time", *OHLCV)
+
+
+def revision_report(raw: DataFrame, wall_clock: bool = False) -> DataFrame:
+    """Per fetch: how many of its bars the next fetch of the same bar returned differently.
+
+    Versions of a bar ``(symbol, interval, time)`` are ordered by fetch time
+    (ties: fetch id); a bar of a fetch counts as revised when the next version
+    has different OHLCV (NaN equal to NaN).  ``max_close_change`` is the largest
+    absolute change of close to the next version.  A retried fetch's repeated
+    rows count once.  Each bar's versions form one small window partition.
+    """
+    rows = raw.dropDuplicates(["fetch_id", "bar_time"]).select(
+        "fetch_id", "fetched_at", "symbol", "interval", parse_bar_time("bar_time", wall_clock).alias("timestamp"),
+        F.struct(*[F.col(c) for c in OHLCV]).alias("v"), F.col("close"))
+    w = Window.partitionBy("symbol", "interval", "timestamp").orderBy("fetched_at", "fetch_id")
+    nxt = rows.withColumn("_next_v", F.lead("v").over(w)).withColumn("_next_close", F.lead("close").over(w))
+    revised = F.col("_next_v").isNotNull() & ~F.col("_next_v").eqNullSafe(F.col("v"))
+    change = F.abs(F.col("_next_close") - F.col("close"))
+    return nxt.groupBy("fetch_id").agg(
+        F.first("symbol").alias("symbol"), F.first("interval").alias("interval"),
+        F.count(F.lit(1)).alias("bars"),
+        F.sum(F.when(revised, 1).otherwise(0)).cast("long").alias("revised"),
+        F.max(F.when(revised & ~F.isnan(change), change)).alias("max_close_change"))
