@@ -16,7 +16,7 @@ cells, with the same blocked kernel keyed by cell.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -198,7 +198,7 @@ def encoder_udf(encode, dim: int):
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("array<float>")
-    def run(batches):
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             vecs = np.asarray(encode(texts.fillna("").tolist()), dtype=np.float32).reshape(-1, dim)
             yield pd.Series(list(vecs))

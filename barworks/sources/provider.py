@@ -132,7 +132,12 @@ def fetch_bars(requests: DataFrame, fetcher: Callable[[str, str, str], pd.DataFr
                 frame["error"] = None
                 out.append(frame)
             if out:
-                yield pd.concat(out, ignore_index=True)[cols]
+                frame = pd.concat(out, ignore_index=True).reindex(columns=cols)
+                for c in OHLCV:
+                    frame[c] = pd.to_numeric(frame[c], errors="coerce").astype("float64")
+                for c in ("symbol", "interval", "bar_time", "error"):
+                    frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
+                yield frame
 
     return reqs.mapInPandas(run, FETCH_SCHEMA)
 

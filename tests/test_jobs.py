@@ -211,3 +211,45 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = bars.latest_bars_with_indicators(spark, _tables(data_root))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(timeframe), EqualTo(timeframe,hourly)]" in plan
     assert "sma_20:" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_fetch_with_a_client_drops_empty_results_and_keeps_failures(spark):
+    import pandas as pd
+
+    from barworks.sources import provider
+
+    def client(symbol, interval, lookback):
+        # made-up provider replies for the test
+        if symbol == "EMPTY":
+            return pd.DataFrame()
+        if symbol == "DOWN":
+            raise ConnectionError("provider unreachable")
+        return pd.DataFrame({"Datetime": ["2024-01-02 09:30:00-05:00", "2024-01-02 10:30:00-05:00"],
+                             "Open": [1.0, 2.0], "High": [2.0, 3.0], "Low": [0.5, 1.5],
+                             "Close": [1.5, 2.5], "Volume": [10, 20]})
+
+    reqs = spark.createDataFrame([("AAA", "1h", "60d"), ("EMPTY", "1h", "60d"), ("DOWN", "1d", "1y")],
+                                 "symbol string, interval string, lookback string")
+    rows = provider.fetch_bars(reqs, client, partitions=2).collect()
+    good = [r for r in rows if r.error is None]
+    assert sorted(r.bar_time for r in good) == ["2024-01-02 09:30:00-05:00", "2024-01-02 10:30:00-05:00"]
+    assert [(r.symbol, r.error) for r in rows if r.error] == [("DOWN", "provider unreachable")]
+    assert not [r for r in rows if r.symbol == "EMPTY"]
+
+
+def test_caller_encoder_runs_in_arrow_batches(spark):
+    import numpy as np
+
+    def encode(texts):
+        return np.array([[len(t), t.count(" "), 1.0] for t in texts])
+
+    df = spark.createDataFrame([("a b c",), ("",), (None,)], "t string")
+    got = [list(r.e) for r in df.select(vectors.encoder_udf(encode, 3)("t").alias("e")).collect()]
+    assert got == [[5.0, 2.0, 1.0], [0.0, 0.0, 1.0], [0.0, 0.0, 1.0]]
+
+
+def test_offline_embedding_is_unit_length(spark, data_root):
+    emb = pv.embed_text(spark, _tables(data_root)).where("source = 'document'").limit(20).collect()
+    for r in emb:
+        n = float(np.linalg.norm(np.array(r.embedding, dtype=float)))
+        assert n == pytest.approx(1.0, abs=1e-5) or n == 0.0
