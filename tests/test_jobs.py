@@ -253,3 +253,43 @@ def test_offline_embedding_is_unit_length(spark, data_root):
     for r in emb:
         n = float(np.linalg.norm(np.array(r.embedding, dtype=float)))
         assert n == pytest.approx(1.0, abs=1e-5) or n == 0.0
+
+
+def test_json_rows_parse_back_to_the_stored_values(spark, data_root):
+    tables = _tables(data_root, "odd")
+    rows = {r.id: r for r in read_table(spark, tables, "warehouse_bars").collect()}
+    for r in bars.to_json_rows(spark, tables).collect():
+        j = json.loads(r.json)
+        src = rows[r.id]
+        assert j["timestamp"] == src.timestamp.isoformat()
+        for k in ("open", "high", "low", "close", "volume"):
+            v = getattr(src, k)
+            assert k in j and (j[k] == v or (j[k] is None and v is None) or (isinstance(v, float) and math.isnan(v)))
+
+
+def test_quarantine_agrees_with_classification(spark, data_root):
+    from barworks.plans import provider as pp
+    tables = _tables(data_root, "odd")
+    status = {r.payload_id: r for r in pp.classify_payloads(spark, tables).collect()}
+    quarantined = {r.payload_id: r.reason for r in pp.payload_quarantine(spark, tables).collect()}
+    accepted = {r.payload_id for r in pp.payload_ingest(spark, tables).collect()}
+    payloads = read_table(spark, tables, "provider_payloads").collect()
+    assert set(quarantined) | accepted == {p.payload_id for p in payloads} and not set(quarantined) & accepted
+    for pid, reason in quarantined.items():
+        s = status[pid].status
+        assert reason == s or reason in ("missing_series", "bad_value") or (s == "ok" and reason != "ok")
+
+
+def test_prompts_carry_the_question_and_its_context(spark, data_root):
+    tables = _tables(data_root)
+    prompts = {r.message_id: r.prompt for r in chat.render_prompt(spark, tables).collect()}
+    ctx = {r.message_id: r.context for r in chat.market_context(spark, tables).collect()}
+    msgs = {r.message_id: r.message_text for r in read_table(spark, tables, "chat_messages").where("NOT is_bot")
+            .collect()}
+    assert set(prompts) == set(msgs)
+    for mid, p in prompts.items():
+        assert ("Question: " + msgs[mid]) in p
+        if mid in ctx:
+            assert ctx[mid] in p and p.startswith("You are a market analyst. Answer")
+        else:
+            assert "No market data is available" in p
