@@ -109,7 +109,8 @@ def resolve_sources(requests: DataFrame, bars: DataFrame, legacy: DataFrame,
             .drop("b"))
 
 
-def _rows_for(resolved: DataFrame, bars: DataFrame, legacy: DataFrame, columns: Sequence[str]) -> DataFrame:
+def rows_for_sources(resolved: DataFrame, bars: DataFrame, legacy: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The bar rows answering each resolved request: its series, or its symbol's legacy rows."""
     v2 = (resolved.where(F.col("source") == "v2").alias("r")
           .join(bars.alias("b"), (F.col("r.symbol") == F.col("b.symbol"))
                 & (F.col("r.timeframe_used") == F.col("b.timeframe")))
@@ -127,7 +128,7 @@ def bars_with_legacy_fallback(requests: DataFrame, bars: DataFrame, legacy: Data
     never mixed within a request, and no limit is applied.
     """
     resolved = resolve_sources(requests, bars, legacy, fallback=None)
-    rows = _rows_for(resolved, bars, legacy, ["timestamp", "open", "high", "low", "close", "volume"])
+    rows = rows_for_sources(resolved, bars, legacy, ["timestamp", "open", "high", "low", "close", "volume"])
     return rows.select("request_id", "timestamp", F.col("timeframe_used").alias("timeframe"), "source",
                        "open", "high", "low", "close", "volume")
 

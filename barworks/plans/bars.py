@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.functions.formatting import bar_json, format_bar_line
+from barworks.functions import formatting
 from barworks.operators import indicators, ranking, status
 from barworks.operators.lookup import filter_bars as _filter_bars
 from barworks.plans.sqltext import indicators_cte
@@ -119,13 +119,12 @@ def filter_bars(spark: SparkSession, tables_dir: str, timeframe: str | None = No
 
 def to_json_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored bar as a JSON row with an ISO time and explicit nulls."""
-    return _bars(spark, tables_dir).select("id", bar_json().alias("json"))
+    return _bars(spark, tables_dir).select("id", formatting.bar_json().alias("json"))
 
 
 def format_bar_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One display line per legacy bar."""
-    from barworks.functions.formatting import format_bar_line as line
-    return _legacy(spark, tables_dir).select("id", line().alias("line"))
+    return _legacy(spark, tables_dir).select("id", formatting.format_bar_line().alias("line"))
 
 
 # ---------------------------------------------------------------- status

@@ -60,7 +60,7 @@ def bar_query(requests: DataFrame, bars: DataFrame, legacy: DataFrame, default_l
     most = requests.agg(F.max(F.coalesce(F.col("limit_rows"), F.lit(default_limit)))).first()[0] or default_limit
     bars = ranking.newest_per_group(bars, ["symbol", "timeframe"], int(most)).drop("rank")
     legacy = ranking.newest_per_group(legacy, ["symbol"], int(most)).drop("rank")
-    rows = lookup._rows_for(resolved.where(F.col("source").isNotNull()), bars, legacy, cols)
+    rows = lookup.rows_for_sources(resolved.where(F.col("source").isNotNull()), bars, legacy, cols)
     top = ranking.newest_per_group(rows, ["request_id"], 1 << 30).where(F.col("rank") <= F.col("limit_rows"))
     return ranking.oldest_first_positions(top, ["request_id"]).select(
         "request_id", F.col("position").cast("int"), "timeframe_used", "source", "timestamp",
