@@ -45,3 +45,27 @@ def newest_overall(df: DataFrame, n: int, order: str, tie_breaks: Sequence = (),
     top = df.orderBy(*ordering).limit(n)
     w = Window.orderBy(*ordering)
     return top.withColumn(position_col, F.row_number().over(w).cast("int"))
+
+
+def number_in_order(df: DataFrame, ordering: Sequence, name: str, start: int = 1) -> DataFrame:
+    """Number all rows ``start, start + 1, ...`` in ``ordering``, without a single-task window.
+
+    The rows are range-partitioned and sorted, then checkpointed to the shared
+    checkpoint folder so partition numbers stay fixed; each task numbers its
+    rows locally and adds the row count of the partitions before it (one
+    small aggregate of per-partition counts).  ``ordering`` should be a total
+    order for the numbers to be reproducible.
+    """
+    ordered = df.orderBy(*ordering).checkpoint(eager=True)
+    ordered = ordered.withColumn("_pid", F.spark_partition_id()) \
+        .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
+    counts = sorted((r["_pid"], r["n"]) for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = {}, 0
+    for pid, n in counts:
+        offsets[pid] = running
+        running += n
+    if not offsets:
+        return ordered.drop("_pid", "_idx").withColumn(name, F.lit(None).cast("long"))
+    offset_map = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
+    return ordered.withColumn(name, F.lit(start) + F.element_at(offset_map, F.col("_pid")) + F.col("_idx")) \
+        .drop("_pid", "_idx")

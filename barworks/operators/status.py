@@ -6,9 +6,11 @@ rows before the shuffle, so a hot symbol costs one row per task on the wire.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barworks.operators.ranking import number_in_order
+
 
 def table_status(bars: DataFrame) -> DataFrame:
     """Exactly one row: ``total_records`` and ``has_data``, also for an empty table."""
@@ -24,14 +26,14 @@ def series_counts(bars: DataFrame) -> DataFrame:
 def symbol_status(bars: DataFrame) -> DataFrame:
     """Per symbol: ``n``, ``earliest_data``, ``latest_data`` and ``rank`` by count.
 
-    The ranking runs over the per-symbol aggregate, one row per symbol.
+    The ranking is a distributed numbering of the per-symbol aggregate.
     """
     agg = bars.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("timestamp").alias("earliest_data"),
         F.max("timestamp").alias("latest_data"))
-    w = Window.orderBy(F.col("n").desc(), F.col("symbol").asc())
-    return agg.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = number_in_order(agg, [F.col("n").desc(), F.col("symbol").asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def symbol_time_span(bars: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def symbol_time_span(bars: DataFrame) -> DataFrame:
 def distinct_symbols(bars: DataFrame) -> DataFrame:
     """Distinct symbols with ``position`` 1.. in ascending binary order."""
     d = bars.select("symbol").distinct()
-    return d.withColumn("position", F.row_number().over(Window.orderBy("symbol")).cast("int"))
+    return number_in_order(d, [F.col("symbol").asc()], "position").withColumn("position",
+                                                                              F.col("position").cast("int"))
 
 
 def _table_report(bars: DataFrame, name: str) -> DataFrame:
