@@ -47,7 +47,7 @@ def main(argv=None) -> int:
     from barworks.session import build_session
     spark = build_session(master=args.master)
     df = registry[args.job](spark, args.tables_dir)
-    writer = df.write.mode("overwrite")
+    writer = df.write  # the output folder must not exist yet
     if args.format == "csv":
         writer = writer.option("header", "true")
     getattr(writer, args.format)(args.output)
