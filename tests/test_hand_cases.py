@@ -278,3 +278,11 @@ def test_split_series_equal_one_window(spark):
             for c in ("sma_20", "sma_50", "sma_200", "daily_return", "volatility_10d", "volume_change", "rs_50"):
                 assert split[k][c] == pytest.approx(r[c], rel=1e-9, abs=1e-9) if r[c] is not None \
                     else split[k][c] is None
+
+
+def test_distributed_numbering_is_dense_and_ordered(spark):
+    df = spark.range(0, 2000).select((F.col("id") * 7919 % 2000).alias("k")).repartition(9)
+    got = ranking.number_in_order(df, [F.col("k").desc()], "n").collect()
+    pairs = sorted((r.n, r.k) for r in got)
+    assert [n for n, _ in pairs] == list(range(1, 2001))
+    assert [k for _, k in pairs] == list(range(1999, -1, -1))
