@@ -257,7 +257,7 @@ k AS (SELECT fetch_id, fetched_at, symbol, interval, {_TS} AS ts, close,
               CAST(volume AS VARCHAR)) AS v FROM r),
 n AS (SELECT *, lead(v) OVER w AS nv, lead(close) OVER w AS nc FROM k
       WINDOW w AS (PARTITION BY symbol, interval, ts ORDER BY fetched_at, fetch_id))
-SELECT fetch_id, any_value(symbol) AS symbol, any_value(interval) AS interval, count(*) AS bars,
+SELECT fetch_id, min(symbol) AS symbol, min(interval) AS interval, count(*) AS bars,
        CAST(sum(CASE WHEN nv IS NOT NULL AND nv IS DISTINCT FROM v THEN 1 ELSE 0 END) AS BIGINT) AS revised,
        max(CASE WHEN nv IS NOT NULL AND nv IS DISTINCT FROM v AND NOT {is_nan_sql('abs(nc - close)')}
                 THEN abs(nc - close) END) AS max_close_change

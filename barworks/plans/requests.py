@@ -108,9 +108,9 @@ cand AS (SELECT request_id, symbol, lim, 0 AS pos, tf AS cand FROM req
 ok AS (SELECT c.*, CASE WHEN v.symbol IS NOT NULL THEN 'v2' WHEN l.symbol IS NOT NULL THEN 'legacy' END AS source
        FROM cand c LEFT JOIN v2s v ON v.symbol = c.symbol AND v.timeframe = c.cand
        LEFT JOIN legs l ON l.symbol = c.symbol),
-best AS (SELECT request_id, arg_min(cand, pos) AS tf_used, arg_min(source, pos) AS source, any_value(symbol) AS symbol,
-                any_value(lim) AS lim
-         FROM ok WHERE source IS NOT NULL GROUP BY request_id)"""
+best AS (SELECT request_id, cand AS tf_used, source, symbol, lim FROM (
+           SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY pos) AS rn FROM ok WHERE source IS NOT NULL)
+         WHERE rn = 1)"""
 
 TIMEFRAME_FALLBACK_SQL = f"""WITH {_PICK}
 SELECT r.request_id, b.tf_used AS timeframe_used FROM bar_requests r LEFT JOIN best b USING (request_id)"""

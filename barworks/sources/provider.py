@@ -163,7 +163,7 @@ def revision_report(raw: DataFrame, wall_clock: bool = False) -> DataFrame:
     (ties: fetch id); a bar of a fetch counts as revised when the next version
     has different OHLCV (NaN equal to NaN).  ``max_close_change`` is the largest
     absolute change of close to the next version.  A retried fetch's repeated
-    rows count once.  Each bar's versions form one small window partition.
+    rows count once; a fetch's symbol is reported in its smallest spelling.  Each bar's versions form one small window partition.
     """
     rows = raw.dropDuplicates(["fetch_id", "bar_time"]).select(
         "fetch_id", "fetched_at", "symbol", "interval", parse_bar_time("bar_time", wall_clock).alias("timestamp"),
@@ -173,7 +173,7 @@ def revision_report(raw: DataFrame, wall_clock: bool = False) -> DataFrame:
     revised = F.col("_next_v").isNotNull() & ~F.col("_next_v").eqNullSafe(F.col("v"))
     change = F.abs(F.col("_next_close") - F.col("close"))
     return nxt.groupBy("fetch_id").agg(
-        F.first("symbol").alias("symbol"), F.first("interval").alias("interval"),
+        F.min("symbol").alias("symbol"), F.min("interval").alias("interval"),
         F.count(F.lit(1)).alias("bars"),
         F.sum(F.when(revised, 1).otherwise(0)).cast("long").alias("revised"),
         F.max(F.when(revised & ~F.isnan(change), change)).alias("max_close_change"))
