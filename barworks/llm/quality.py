@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from barworks.llm.storage import written
 #: Kinds of bytes whose share of a text is a statistic.
 BYTE_KINDS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\n\r",
               b".,;:?'\"()-", b"!", b"#$%&*+=@^~_", b"|<>[]{}/\\`"]
-STATISTICS = len(BYTE_KINDS) + 5
+STATISTICS = len(BYTE_KINDS) + 7
 #: Random features, folds that calibrate each other, and bins of raw scores.
 FEATURES, FOLDS, BINS = 160, 4, 2000
 #: Labelled rows are summed in so many tasks, which bounds what the driver gets.
@@ -39,9 +40,11 @@ def text_statistics(text: Column) -> Column:
                 kind = kinds[data]
                 row[:len(BYTE_KINDS) + 1] = np.bincount(kind, minlength=len(BYTE_KINDS) + 1) / n
                 marks = (kind >= 5) & (kind < len(BYTE_KINDS))
-                words = np.count_nonzero((kind == 3) | (kind == 4)) + 1
-                row[-4:] = (np.count_nonzero(marks[1:] & marks[:-1]) / n, np.log1p(n), np.log1p(n / words),
-                            np.log1p(n / (np.count_nonzero(kind == 4) + 1)))
+                words = value.as_py().split()
+                count = len(words) + 1
+                row[-6:] = (np.count_nonzero(marks[1:] & marks[:-1]) / n, np.log1p(n), np.log1p(n / count),
+                            np.log1p(n / (np.count_nonzero(kind == 4) + 1)),
+                            sum(map(eq, words, words[1:])) / count, len(set(words)) / count)
         return pa.ListArray.from_arrays(np.arange(0, out.size + 1, STATISTICS, dtype=np.int32), pa.array(out.ravel()))
 
     return measure(text)
