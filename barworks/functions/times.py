@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A time of day, optionally with seconds and a fraction, followed by a zone:
-# ``Z`` or ``±hh:mm``.  Group 1 is the local part, group 2 the zone.
-_ZONED = r"^(.*\d:\d\d(?::\d\d(?:\.\d+)?)?)(Z|[+-]\d\d:?\d\d)$"
-_OFFSET = r"([+-])(\d\d):?(\d\d)$"
+# ``Z``, ``UTC``, ``±hh:mm`` or ``±hh``.  Group 1 is the local part, group 2 the zone.
+_ZONED = r"^(.*\d:\d\d(?::\d\d(?:\.\d+)?)?) ?(Z|UTC|[+-]\d\d(?::?\d\d)?)$"
+_OFFSET = r"([+-])(\d\d):?(\d\d)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,9 +32,9 @@ def parse_bar_time(text: Column | str, wall_clock: bool = False) -> Column:
     if wall_clock:
         return F.when(zoned, local).otherwise(whole)
     sign = F.when(F.regexp_extract(zone, _OFFSET, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    secs = F.when(zone == "Z", F.lit(0)).otherwise(
+    secs = F.when(zone.isin("Z", "UTC"), F.lit(0)).otherwise(
         sign * (F.regexp_extract(zone, _OFFSET, 2).cast("int") * 3600
-                + F.regexp_extract(zone, _OFFSET, 3).cast("int") * 60))
+                + F.coalesce(F.regexp_extract(zone, _OFFSET, 3).try_cast("int"), F.lit(0)) * 60))
     utc = F.timestamp_add("SECOND", -secs, local)
     return F.when(zoned, utc).otherwise(whole)
 

@@ -151,6 +151,8 @@ def ivf_cells(docs: DataFrame, k: int = 16, seed: int = 7, max_iter: int = 300):
     vec = docs.where(F.col("embedding").isNotNull()).select("doc_id", array_to_vector("embedding").alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                    predictionCol="cell").fit(vec)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"centroids still move after {max_iter} iterations")
     cells = model.transform(vec).select("doc_id", F.col("cell").cast("int"))
     centroids = [c.tolist() for c in model.clusterCenters()]
     return cells, centroids
@@ -186,7 +188,7 @@ def embed_text(df: DataFrame, text_col: str, num_features: int = 64) -> DataFram
     from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
     from pyspark.ml.functions import vector_to_array
 
-    tok = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"\W+", minTokenLength=1)
+    tok = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"(?U)\W+", minTokenLength=1)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
     norm = Normalizer(inputCol="_tf", outputCol="_vec", p=2.0)
     out = norm.transform(tf.transform(tok.transform(df.withColumn(text_col, F.coalesce(F.col(text_col), F.lit(""))))))

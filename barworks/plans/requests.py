@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.formatting import bar_json
@@ -61,7 +61,8 @@ def bar_query(requests: DataFrame, bars: DataFrame, legacy: DataFrame, default_l
     bars = ranking.newest_per_group(bars, ["symbol", "timeframe"], int(most)).drop("rank")
     legacy = ranking.newest_per_group(legacy, ["symbol"], int(most)).drop("rank")
     rows = lookup.rows_for_sources(resolved.where(F.col("source").isNotNull()), bars, legacy, cols)
-    top = ranking.newest_per_group(rows, ["request_id"], 1 << 30).where(F.col("rank") <= F.col("limit_rows"))
+    newest_first = Window.partitionBy("request_id").orderBy(F.col("timestamp").desc())
+    top = rows.withColumn("rank", F.row_number().over(newest_first)).where(F.col("rank") <= F.col("limit_rows"))
     return ranking.oldest_first_positions(top, ["request_id"]).select(
         "request_id", F.col("position").cast("int"), "timeframe_used", "source", "timestamp",
         bar_json().alias("json"))
