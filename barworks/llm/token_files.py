@@ -169,7 +169,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 yield pa.record_batch([b[0][part], pa.array(sizes[part]), pa.array(data, pa.binary()),
                                        pa.array(marks, pa.binary())], names=[id_col, "n_tokens", "data", "checkpoints"])
 
-    coded = tokens.mapInArrow(compress, f"`{id_col}` {id_type}, n_tokens long, data binary, checkpoints binary")
+    # Stored first, because finding the ranges of ids reads all rows once more.
+    coded = written(tokens.mapInArrow(compress, f"`{id_col}` {id_type}, n_tokens long, data binary, checkpoints binary"),
+                    "coded-ids")
     ordered = coded.repartitionByRange(id_col).sortWithinPartitions(id_col, "data")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

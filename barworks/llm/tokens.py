@@ -49,14 +49,14 @@ class WordEncoder:
 
     The tokenizer must drop white space, ignore case, and never join letters
     with marks or one word with the next; a probe text checks that.  Ids come
-    as little-endian unsigned 32-bit integers.  The memory for words is bounded.
+    as little-endian unsigned 32-bit integers.  At most ``words`` and ``parts`` are remembered.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, words: int = 250_000, parts: int = 600_000):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._words = _Words(_Parts(tokenizer, limit), limit)
+        self._words = _Words(_Parts(tokenizer, parts), words)
         if self.encode(PROBE) != np.array(tokenizer.encode(PROBE, add_special_tokens=False).ids, "<u4").tobytes():
             raise ValueError(f"{path} does not tokenize word by word")
 
