@@ -13,12 +13,13 @@ from barworks.llm.exact_copies import drop_exact_copies
 from barworks.llm.jobs import GOOD_ENOUGH, packed_digests
 from barworks.llm.quality import quality_score, text_statistics, train_on_documents
 from barworks.llm.simhash import drop_near_duplicates
-from barworks.llm.storage import written
+from barworks.llm.storage import limit_batches, written
 from barworks.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
+    limit_batches(spark)
     statistics = text_statistics(docs["text"])
     known = written(docs.select("doc_id", statistics.alias("statistics")), "statistics")
     model = train_on_documents(known, read_table(spark, sf_dir, "labels"))
@@ -27,16 +28,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
+    limit_batches(spark)
     return drop_exact_copies(docs)
 
 
 def keep_different(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle=4, radius=4)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into training sequences."""
+    limit_batches(spark)
     return packed_digests(docs)
 
 
