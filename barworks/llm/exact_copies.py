@@ -115,7 +115,11 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without exact copies, all columns as they were (see ``exact_copies``)."""
-    rows = docs.select(F.col(id_col).alias("id"), text_sha256(F.col(text_col)).alias("digest"),
-                       F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    """The documents without exact copies, all columns as they were (see ``exact_copies``).
+
+    The rows are stored with their digests, so each text is hashed once and no
+    task needs a Python worker for the digests and another for the filter.
+    """
+    rows = written(docs.select(F.col(id_col).alias("id"), text_sha256(F.col(text_col)).alias("digest"),
+                               F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), "digests")
     return label_copies(rows).where("kept").select("row.*")
