@@ -1,9 +1,8 @@
 """Resampling of fine bars into coarser grains.
 
-Every input bar is assigned to its bucket at each grain at once (a literal
-array exploded per row), so all grains come out of one aggregation and one
-shuffle keyed by ``(symbol, grain, bucket)``; a hot symbol spreads over its
-many buckets.
+Bars are first summed up in windows of five minutes.  Every grain is made of
+whole such windows, so only these are copied to the grains and aggregated
+again; a hot symbol spreads over its many buckets.
 """
 
 from __future__ import annotations
@@ -29,15 +28,20 @@ def resample_bars(bars: DataFrame, grains=GRAINS, keys=("symbol",)) -> DataFrame
 
     ``n`` counts the input bars of the bucket; NaN or NULL volume adds 0.
     """
-    ts = F.col("timestamp")
-    buckets = F.array(*[F.struct(F.lit(g).alias("grain"), _bucket(g, ts).alias("bucket")) for g in grains])
-    exploded = bars.select(*keys, "timestamp", "open", "high", "low", "close",
-                           F.coalesce(F.nanvl(F.col("volume"), F.lit(0.0)), F.lit(0.0)).alias("volume"),
-                           F.explode(buckets).alias("g"))
-    return exploded.groupBy(*keys, F.col("g.grain").alias("grain"), F.col("g.bucket").alias("bucket")).agg(
+    first = bars.groupBy(*keys, minute_bucket("timestamp", 5).alias("five")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
         F.min_by("open", "timestamp").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "timestamp").alias("close"),
-        F.sum("volume").alias("volume"),
+        F.sum(F.coalesce(F.nanvl(F.col("volume"), F.lit(0.0)), F.lit(0.0))).alias("volume"),
         F.count(F.lit(1)).alias("n"))
+    buckets = F.array(*[F.struct(F.lit(g).alias("grain"), _bucket(g, F.col("five")).alias("bucket")) for g in grains])
+    return first.withColumn("g", F.explode(buckets)) \
+        .groupBy(*keys, F.col("g.grain").alias("grain"), F.col("g.bucket").alias("bucket")).agg(
+            F.min_by("open", "first").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "last").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.sum("n").alias("n"))

@@ -55,9 +55,10 @@ def _table_report(bars: DataFrame, name: str) -> DataFrame:
     per_symbol = bars.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("earliest"),
         F.max("timestamp").alias("latest"))
-    total = bars.agg(
-        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("earliest"),
-        F.max("timestamp").alias("latest")).withColumn("symbol", F.lit(None).cast("string"))
+    # Summed from the rows per symbol, whose shuffle Spark reuses, so the table is read once.
+    total = per_symbol.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest")).withColumn("symbol", F.lit(None).cast("string"))
     both = per_symbol.unionByName(total)
     return both.select(
         F.lit(name).alias("table"), "symbol", "n", "earliest", "latest",

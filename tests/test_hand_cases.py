@@ -271,8 +271,8 @@ def test_split_series_equal_one_window(spark):
     df = spark.createDataFrame(rows, "symbol string, timeframe string, timestamp timestamp_ntz, close double, "
                                      "volume double")
     whole = {r.timestamp: r for r in indicators.add_indicators(df).collect()}
-    for chunk in (200, 257, 640):
-        split = {r.timestamp: r for r in indicators.add_indicators_split(df, chunk).collect()}
+    for chunk in (1, 40, 257, 640):
+        split = {r.timestamp: r for r in indicators.add_indicators(df, chunk_rows=chunk).collect()}
         assert split.keys() == whole.keys()
         for k, r in whole.items():
             for c in ("sma_20", "sma_50", "sma_200", "daily_return", "volatility_10d", "volume_change", "rs_50"):
