@@ -224,6 +224,13 @@ FROM pt JOIN s USING (payload_id)
 WHERE pt.payload_id IN (SELECT payload_id FROM good)
   AND NOT list_contains(s.keys, 'Error Message') AND NOT list_contains(s.keys, 'Information')"""
 
+# Why each payload is rejected, for statements that go on from ``reasons``.
+PAYLOAD_REASONS = f"""{_POINTS},
+reasons AS (SELECT *, CASE WHEN keys IS NULL THEN 'invalid_json' WHEN list_contains(keys, 'Error Message') THEN 'error'
+  WHEN list_contains(keys, 'Information') THEN 'information' WHEN series IS NULL THEN 'missing_series'
+  WHEN len(json_keys(series)) = 0 THEN 'empty_series'
+  WHEN payload_id NOT IN (SELECT payload_id FROM good) THEN 'bad_value' END AS reason FROM s)"""
+
 _Q = """CASE WHEN json_valid(body) THEN body END"""
 
 READ_QUOTE_SNAPSHOTS_SQL = f"""WITH q AS (SELECT path, {_Q} AS b FROM quote_objects)

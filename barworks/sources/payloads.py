@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions.times import parse_number
+from barworks.operators.lookup import literal_map
 from barworks.schemas import OHLCV
 
 TOP = "map<string,string>"
@@ -117,6 +118,19 @@ def parse_daily_json(payloads: DataFrame) -> DataFrame:
     return parse_series(payloads, "TIME_SERIES_DAILY").drop("interval")
 
 
+def _with_reason(payloads: DataFrame) -> DataFrame:
+    """Parsed payloads with ``_reason``, the first check that rejects them (NULL if accepted)."""
+    key = _expected_key(F.col("function"), F.col("interval"))
+    top = F.col("_top")
+    reason = (F.when(top.isNull(), "invalid_json")
+              .when(F.map_contains_key(top, "Error Message"), "error")
+              .when(F.map_contains_key(top, "Information"), "information")
+              .when(~F.map_contains_key(top, key) | F.col("_series").isNull(), "missing_series")
+              .when(F.size("_series") <= 0, "empty_series")
+              .when(~F.col("_all_ok"), "bad_value"))
+    return _points(payloads, key).withColumn("_reason", reason)
+
+
 def ingest_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split payloads into accepted bar rows and a quarantine of rejected payloads.
 
@@ -126,16 +140,8 @@ def ingest_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``empty_series``, ``bad_value``.  Accepted rows carry ``warning`` =
     ``note`` when the reply had a ``Note``.
     """
-    key = _expected_key(F.col("function"), F.col("interval"))
-    staged = _points(payloads, key)
+    staged = _with_reason(payloads)
     top = F.col("_top")
-    reason = (F.when(top.isNull(), "invalid_json")
-              .when(F.map_contains_key(top, "Error Message"), "error")
-              .when(F.map_contains_key(top, "Information"), "information")
-              .when(~F.map_contains_key(top, key) | F.col("_series").isNull(), "missing_series")
-              .when(F.size("_series") <= 0, "empty_series")
-              .when(~F.col("_all_ok"), "bad_value"))
-    staged = staged.withColumn("_reason", reason)
     quarantine = staged.where(F.col("_reason").isNotNull()).select("payload_id", F.col("_reason").alias("reason"))
     good = staged.where(F.col("_reason").isNull())
     rows = good.select("payload_id", "symbol", "interval",
@@ -145,3 +151,26 @@ def ingest_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
                            F.col("k").try_cast("timestamp_ntz").alias("timestamp"),
                            *_bar_columns(F.col("p")), "warning")
     return accepted, quarantine
+
+
+#: Interval code and look-back of the history provider for each intraday interval.
+REFETCH = {"1min": ("1m", "1d"), "5min": ("5m", "5d"), "15min": ("15m", "5d"), "30min": ("30m", "5d")}
+
+
+def refetch_plan(payloads: DataFrame) -> DataFrame:
+    """One history fetch per symbol, function and interval whose newest payload was rejected.
+
+    Other intraday intervals, NULL included, are fetched hourly.  Each task
+    hands on one body per group, and only the newest bodies are parsed.
+    """
+    newest = payloads.groupBy("symbol", "function", "interval").agg(
+        F.max_by(F.struct("payload_id", "body"), F.struct("fetched_at", "payload_id")).alias("p"))
+    rejected = _with_reason(newest.select("symbol", "function", "interval", "p.*")).where(F.col("_reason").isNotNull())
+    daily = F.col("function") == "TIME_SERIES_DAILY"
+
+    def window(part: int, day: str, hour: str) -> Column:
+        known = literal_map({interval: codes[part] for interval, codes in REFETCH.items()})
+        return F.when(daily, day).otherwise(F.coalesce(F.try_element_at(known, F.col("interval")), F.lit(hour)))
+
+    return rejected.select("payload_id", "symbol", F.col("_reason").alias("reason"),
+                           window(0, "1d", "1h").alias("provider_interval"), window(1, "1y", "60d").alias("lookback"))
