@@ -11,6 +11,8 @@ from barworks.llm.html_text import host_of
 from barworks.llm.storage import written
 
 LINKED_HOST = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^/?#"'\s>]+)"""
+#: The part of trust and distrust that each link passes on.
+DAMPING = 0.85
 
 
 def path_of(url: Column) -> Column:
@@ -41,21 +43,22 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
         .groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, name: str, rounds: int = 12, damping: float = 0.85) -> DataFrame:
-    """Personalised PageRank: what each ``host`` receives from the ``seeds`` (``host``, ``mass``) over links.
+def spread(shares: DataFrame, seeds: DataFrame, trust: DataFrame | None = None, rounds: int = 12) -> DataFrame:
+    """The ``allow`` and ``block`` that each host receives from the ``seeds`` over ``shares`` of links.
 
-    A host's own mass restarts each round but isn't part of what it receives.
+    ``seeds`` has a ``host`` and its own ``allow`` and ``block``, which it passes on each round; what it receives
+    ends there.  Given the ``trust`` of hosts, only those with more ``block`` than trust pass that on.
     """
-    total = links.groupBy("source").agg(F.sum("n").alias("total"))
-    shares = written(links.join(total, "source").select("source", "target", (F.col("n") / F.col("total")).alias("share")),
-                     "link-shares")
-    rank = seeds.select("host", F.col("mass").alias("rank"))
+    rank = seeds
     for _ in range(rounds):
         received = written(shares.join(rank, shares["source"] == rank["host"]).groupBy(F.col("target").alias("host"))
-                           .agg((damping * F.sum(F.col("share") * F.col("rank"))).alias("rank")), "rank")
-        restart = seeds.select("host", ((1 - damping) * F.col("mass")).alias("rank"))
-        rank = received.union(restart).groupBy("host").agg(F.sum("rank").alias("rank"))
-    return received.withColumnRenamed("rank", name)
+                           .agg(*((DAMPING * F.sum(F.col("share") * F.col(c))).alias(c) for c in ("allow", "block"))), "rank")
+        passed = received.join(seeds, "host", "left_anti")
+        if trust is not None:
+            outweighs = F.col("block") > F.coalesce("trust", F.lit(0.0))
+            passed = passed.join(trust, "host", "left").select("host", "allow", F.when(outweighs, F.col("block")).otherwise(0.0).alias("block"))
+        rank = passed.union(seeds)
+    return received
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], least_distrust: float = 0.02,
@@ -63,9 +66,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], least_distrust: float =
     """One row per page: its id, ``host``, ``path``, the ``rule`` that fits and the ``verdict``.
 
     Where no rule fits, links decide.  Hosts whose pages the rules mostly
-    allow spread trust along links; hosts they mostly block spread distrust
-    against them, to those that link there.  A host is blocked if it receives at least
-    ``least_distrust`` of one seed's mass and more distrust than trust.  A host
+    allow pass trust along their links.  Distrust goes the other way, from hosts they
+    mostly block to those that link there, by the share of a host's own links, so it
+    is the same however many others link there too.  A host is blocked if it receives
+    more distrust than trust, and at least ``least_distrust`` of what its links
+    lead to, among hosts with such rules, is blocked.  A host
     without such links is allowed, as is a page with a null URL (empty host and path).
     """
     url = F.col(url_col)
@@ -77,13 +82,18 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], least_distrust: float =
     links = written(host_links(pages, url_col, html_col), "host-links")
     if links.isEmpty():
         return judged.select(id_col, "host", "path", "rule", F.coalesce("ruling", F.lit("allow")).alias("verdict"))
-    shares = written(judged.groupBy("host").agg(*(
-        F.avg(F.when(F.col("ruling") == r, 1.0).otherwise(0.0)).alias(r) for r in ("allow", "block"))), "host-rulings")
-    trust = spread(links, shares.where("allow > 0.5").select("host", F.lit(1.0).alias("mass")), "trust")
-    back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n")
-    distrust = spread(back, shares.where("block > 0.5").select("host", F.lit(1.0).alias("mass")), "distrust")
-    blocked = written(distrust.join(trust, "host", "left")
-                      .where((F.col("distrust") >= least_distrust) & (F.col("distrust") > F.coalesce("trust", F.lit(0.0))))
+    rulings = judged.groupBy("host").agg(*(
+        F.avg(F.when(F.col("ruling") == r, 1.0).otherwise(0.0)).alias(r) for r in ("allow", "block")))
+    seeds = written(rulings.where("allow > 0.5 or block > 0.5").select(
+        "host", *((F.col(c) > 0.5).cast("double").alias(c) for c in ("allow", "block"))), "host-rulings")
+    total = links.groupBy("source").agg(F.sum("n").alias("total"))
+    shares = written(links.join(total, "source").select("source", "target", (F.col("n") / F.col("total")).alias("share")),
+                     "link-shares")
+    trust = spread(shares, seeds).select("host", F.col("allow").alias("trust"))
+    back = shares.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
+    blocked = written(spread(back, seeds, trust).join(trust, "host", "left")
+                      .where((F.col("block") > F.coalesce("trust", F.lit(0.0)))
+                             & (F.col("block") >= least_distrust * (F.col("block") + F.col("allow"))))
                       .select("host", F.lit("block").alias("by_links")), "blocked-hosts")
     return judged.join(blocked, "host", "left").select(
         id_col, "host", "path", "rule", F.coalesce("ruling", "by_links", F.lit("allow")).alias("verdict"))

@@ -40,6 +40,19 @@ def test_urls_are_judged_by_the_longest_rule_and_then_by_links(spark):
                      5: ("lone.com", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow")}
 
 
+def test_every_host_of_a_large_link_farm_is_blocked(spark):
+    def page(host, *targets):
+        return host, f"http://{host}/", "".join(f'<a href="http://{t}/">' for t in targets)
+    # Made-up hosts: 300 that link to one blocked host, half of them also to each other in a ring and to an allowed site.
+    farm = [page(f"farm{i}.com", "spam.bad", *([f"farm{(i + 2) % 300}.com", f"own{i}.org"] if i % 2 else [])) for i in range(300)]
+    farm += [page(f"own{i}.org") for i in range(1, 300, 2)]
+    others = [page("spam.bad", "shop.com", "known.org"), page("known.org", "paper.com"), page("paper.com", "spam.bad", "known.org", "small.org"),
+              page("small.org"), page("blog.com", "paper.com"), page("shop.com")]
+    rows = spark.createDataFrame(farm + others, "page_id string, url string, html string")
+    found = {r.host: r.verdict for r in url_trust.judge_urls(rows, {"bad/": "block", "org/": "allow"}).collect()}
+    assert {h for h, v in found.items() if v == "block"} == {"spam.bad", *(f"farm{i}.com" for i in range(300))}
+
+
 def test_quality_model_separates_held_out_texts(spark):
     draw = np.random.default_rng(2)
     words = np.array(["rain", "falls", "on", "the", "quiet", "old", "town", "again"])
