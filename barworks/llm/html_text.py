@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate, compress
 
 import pyarrow as pa
 import xxhash
@@ -17,14 +18,19 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data dfn em font i in
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-DROPPED = frozenset("head script style noscript template nav header footer aside menu form button select textarea "
-                    "iframe object svg canvas dialog".split())
+DROPPED = frozenset("head title script style noscript template button select textarea iframe object svg canvas".split())
+#: Elements that are dropped unless the article is in them.
+ASIDE = frozenset("nav header footer aside menu dialog".split())
+#: What may stand in a page's head; anything else ends it, closed or not.
+IN_HEAD = frozenset("base link meta title script style noscript template".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 #: Words in a class or id that mark adverts, menus, notices and reader comments.
 DROPPED_NAMES = re.compile(r"(?<![a-z])(ads?|advert(s|isement|ising)?|sponsor(ed)?|promo|banner|nav(bar|igation)?|menu|"
                            r"breadcrumbs?|sidebar|side-bar|header|footer|masthead|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
                            r"subscribe|subscription|share|sharing|social|related|recommended|comments?|"
                            r"disqus|respond|login|signup)(?![a-z])", re.I)
+#: Weight of the text in an element with a clear name: it stays only where there is next to no other text.
+SURE = 0.01
 #: Elements that may be a site's template; single paragraphs and headings are left to the article.
 CONTAINERS = frozenset("div section ul ol dl table figure details center fieldset".split())
 #: What a start tag closes if it is still open.
@@ -32,12 +38,32 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "th": {"td", "th"}, "option": {"option"}}
 
 
+def doubt_of(tag: str, attrs: dict[str, str | None]) -> float | None:
+    """How much an element's own text weighs against dropping it, or null if nothing speaks for that.
+
+    A listed word alone is a clear sign.  Within a longer name, as in ``has-sidebar`` or ``social-science``, it
+    may be about something else, and a form may be around the whole page.
+    """
+    if tag in ASIDE or (role := (attrs.get("role") or "").lower()) in DROPPED_ROLES and role != "form":
+        return 0
+    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".replace("_", "-")
+    if DROPPED_NAMES.search(names):
+        return SURE if any(DROPPED_NAMES.fullmatch(n) for n in names.split()) else 1
+    return 1 if tag == "form" or role == "form" else None
+
+
+def content_hash(tag: str, blocks: list[str]) -> int:
+    """Signed 64-bit hash of an element's tag and text."""
+    return xxhash.xxh3_64_intdigest("\n".join([tag, *blocks]).encode()) - (1 << 63)
+
+
 @dataclass
 class Element:
     tag: str
     dropped: bool
     main: bool
     start: int
+    doubt: float | None = None
 
 
 @dataclass
@@ -47,7 +73,9 @@ class Page(HTMLParser):
     opened: list[Element] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
     in_main: list[bool] = field(default_factory=list)
-    subtrees: list[tuple[int, int, int]] = field(default_factory=list)
+    subtrees: list[tuple[str, int, int]] = field(default_factory=list)
+    articles: list[tuple[str, int, int]] = field(default_factory=list)
+    asides: list[tuple[float, int, int]] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -63,6 +91,8 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        if tag == "body" or tag not in IN_HEAD:
+            self.end_head(tag == "body")
         if tag in VOID:
             return
         if tag in CLOSES:
@@ -74,11 +104,17 @@ class Page(HTMLParser):
                     break
         above = self.opened[-1] if self.opened else Element("", False, False, 0)
         named = dict(attrs)
+        doubt = None if tag in ("html", "body", "main", "article") else doubt_of(tag, named)
         dropped = above.dropped or tag in DROPPED or "hidden" in named or named.get("aria-hidden") == "true" \
-            or (named.get("role") or "").lower() in DROPPED_ROLES \
-            or tag not in ("html", "body", "main", "article") \
-            and bool(DROPPED_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}".replace("_", "-")))
-        self.opened.append(Element(tag, dropped, above.main or tag in ("article", "main"), len(self.blocks)))
+            or tag in INLINE and doubt is not None
+        self.opened.append(Element(tag, dropped, above.main or tag in ("article", "main"), len(self.blocks), doubt))
+
+    def end_head(self, anywhere: bool = False) -> None:
+        """Close a head that has no end tag: one that is open innermost, or ``anywhere``."""
+        for i, e in enumerate(self.opened[:2]):
+            if e.tag == "head" and (anywhere or i == len(self.opened) - 1):
+                self.shut(i)
+                break
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -95,14 +131,50 @@ class Page(HTMLParser):
         self.end_block()
         while len(self.opened) > index:
             e = self.opened.pop()
-            if e.tag in CONTAINERS and not e.dropped and len(self.blocks) > e.start:
-                content = "\n".join([e.tag, *self.blocks[e.start:]]).encode()
-                self.subtrees.append((xxhash.xxh3_64_intdigest(content) - (1 << 63), e.start, len(self.blocks)))
+            if e.dropped or len(self.blocks) == e.start:
+                continue
+            if e.tag in CONTAINERS:
+                self.subtrees.append((e.tag, e.start, len(self.blocks)))
+            if e.tag in ("article", "main"):
+                self.articles.append((e.tag, e.start, len(self.blocks)))
+            if e.doubt is not None:
+                self.asides.append((e.doubt, e.start, len(self.blocks)))
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if not (self.opened and self.opened[-1].dropped):
             self.text.append(data)
 
+    def beside_article(self) -> list[bool]:
+        """For each block, whether it is in an element that is dropped.
+
+        Such an element stays if it holds ``main`` or the longest ``article``, or if its text, weighed by
+        its doubt, is more than the text around it that is in no other such element.
+        """
+        ends = [0, *accumulate(map(len, self.blocks))]
+        longest = max((a for a in self.articles if a[0] == "article"), key=lambda a: ends[a[2]] - ends[a[1]], default=None)
+        hearts = [a for a in self.articles if a[0] == "main" or a == longest]
+        # Outer elements close after inner ones, so backwards the innermost element writes its number last.
+        innermost, around, above = [-1] * len(self.blocks), [-1] * len(self.asides), []
+        for i, (_, s, e) in reversed(list(enumerate(self.asides))):
+            while above and not self.asides[above[-1]][1] <= s < e <= self.asides[above[-1]][2]:
+                above.pop()
+            around[i] = above[-1] if above else -1
+            above.append(i)
+            innermost[s:e] = [i] * (e - s)
+        clear = [0] * (len(self.asides) + 1)
+        for i, block in zip(innermost, self.blocks, strict=True):
+            clear[i] += len(block)
+        for i in reversed(range(len(self.asides))):
+            clear[i] += clear[around[i]]
+        gone = [False] * len(self.blocks)
+        for i, (doubt, s, e) in enumerate(self.asides):
+            own = sum(len(self.blocks[j]) for j in range(s, e) if not gone[j])
+            if not any(s <= first and end <= e for _, first, end in hearts) and own * doubt <= clear[around[i]]:
+                gone[s:e] = [True] * (e - s)
+        return gone
+
     def finish(self) -> tuple[list[str], list[tuple[int, int, int]]]:
         """Blocks of the article (of the whole body if none is marked) and its possible templates.
 
@@ -110,13 +182,14 @@ class Page(HTMLParser):
         """
         self.close()
         self.shut(0)
-        whole = not any(self.in_main)
-        place = [0]
-        for inside in self.in_main:
-            place.append(place[-1] + (inside or whole))
-        blocks = [b for b, inside in zip(self.blocks, self.in_main, strict=True) if inside or whole]
+        left = [not gone for gone in self.beside_article()]
+        if any(inside and stays for inside, stays in zip(self.in_main, left, strict=True)):
+            left = [inside and stays for inside, stays in zip(self.in_main, left, strict=True)]
+        place = [0, *accumulate(left)]
+        blocks = list(compress(self.blocks, left))
         length = sum(map(len, blocks))
-        kept = [(h, place[s], place[e]) for h, s, e in self.subtrees if place[e] > place[s]]
+        kept = [(content_hash(tag, blocks[place[s]:place[e]]), place[s], place[e])
+                for tag, s, e in self.subtrees if place[e] > place[s]]
         return blocks, [(h, s, e) for h, s, e in kept if 2 * sum(map(len, blocks[s:e])) <= length]
 
 

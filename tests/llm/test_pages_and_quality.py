@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from barworks.llm import html_text, quality, url_trust
@@ -19,6 +20,17 @@ def test_main_text_drops_what_is_not_the_article(spark):
     assert html_text.main_text(rows.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='has-sidebar'><article>{}</article><div class='sidebar'>Side</div></div>",
+    "<div id='no-comments'><p>{}</p></div><p>By me</p>", "<section class='social-science'>{}</section>",
+    "<form id='page'><div class='menu'>Menu</div><p>{}</p></form>", "<div class='has-sidebar'><div class='main-nav'>Menu</div><p>{}</p></div>", "<aside><main>{}</main></aside>",
+    "<head><title>T</title><body><p>{}</p>", "<head><meta name='a'><title>T</title><p>{}</p>", "<title>T</title>{}",
+    "<article>{}</article><div class='comments'><article>First!</article></div>", "<nav>A menu that is longer than the story</nav>{}"])
+def test_main_text_keeps_an_article_whatever_is_around_it(page):
+    blocks, _ = html_text.read_page(page.format("The story itself."))
+    assert [b for b in blocks if b != "By me"] == ["The story itself."]
+
+
 def test_main_text_deletes_a_sites_template_but_not_copied_articles(spark):
     template = "<div><span>Call us</span> any time</div>"
     page = "<body>{0}<div><p>Article {1} has its own words, more than the template has.</p><p>Shared words.</p></div>".format
