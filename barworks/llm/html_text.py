@@ -176,15 +176,18 @@ class Page(HTMLParser):
         return gone
 
     def finish(self) -> tuple[list[str], list[tuple[int, int, int]]]:
-        """Blocks of the article (of the whole body if none is marked) and its possible templates.
+        """Blocks of the article and its possible templates.
+
+        Text outside ``main`` and ``article`` is left out only if most of the text is inside.
 
         A subtree with over half of the text is the article itself, not a template.
         """
         self.close()
         self.shut(0)
         left = [not gone for gone in self.beside_article()]
-        if any(inside and stays for inside, stays in zip(self.in_main, left, strict=True)):
-            left = [inside and stays for inside, stays in zip(self.in_main, left, strict=True)]
+        marked = [inside and stays for inside, stays in zip(self.in_main, left, strict=True)]
+        if 2 * sum(map(len, compress(self.blocks, marked))) > sum(map(len, compress(self.blocks, left))):
+            left = marked
         place = [0, *accumulate(left)]
         blocks = list(compress(self.blocks, left))
         length = sum(map(len, blocks))

@@ -31,6 +31,12 @@ def test_main_text_keeps_an_article_whatever_is_around_it(page):
     assert [b for b in blocks if b != "By me"] == ["The story itself."]
 
 
+def test_main_text_keeps_a_story_beside_marked_teasers():
+    page = "<div><p>The story itself is in a plain element.</p></div><article>Read on</article><article>More</article>"
+    assert html_text.read_page(page)[0] == ["The story itself is in a plain element.", "Read on", "More"]
+    assert html_text.read_page("<article>The story is marked.</article><div>Read on</div>")[0] == ["The story is marked."]
+
+
 def test_main_text_deletes_a_sites_template_but_not_copied_articles(spark):
     template = "<div><span>Call us</span> any time</div>"
     page = "<body>{0}<div><p>Article {1} has its own words, more than the template has.</p><p>Shared words.</p></div>".format
