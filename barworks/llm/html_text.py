@@ -152,7 +152,7 @@ class Page(HTMLParser):
         Such an element stays if it holds ``main`` or the longest ``article``, or if its text, weighed by
         its doubt, is more than the text around it that is in no other such element.
         """
-        ends = [0, *accumulate(map(len, self.blocks))]
+        ends = list(accumulate(map(len, self.blocks), initial=0))
         longest = max((a for a in self.articles if a[0] == "article"), key=lambda a: ends[a[2]] - ends[a[1]], default=None)
         hearts = [a for a in self.articles if a[0] == "main" or a == longest]
         # Outer elements close after inner ones, so backwards the innermost element writes its number last.
@@ -175,12 +175,10 @@ class Page(HTMLParser):
                 gone[s:e] = [True] * (e - s)
         return gone
 
-    def finish(self) -> tuple[list[str], list[tuple[int, int, int]]]:
+    def finish(self) -> tuple[list[str], list[tuple[int, int, int, bool]]]:
         """Blocks of the article and its possible templates.
 
         Text outside ``main`` and ``article`` is left out only if most of the text is inside.
-
-        A subtree with over half of the text is the article itself, not a template.
         """
         self.close()
         self.shut(0)
@@ -188,16 +186,18 @@ class Page(HTMLParser):
         marked = [inside and stays for inside, stays in zip(self.in_main, left, strict=True)]
         if 2 * sum(map(len, compress(self.blocks, marked))) > sum(map(len, compress(self.blocks, left))):
             left = marked
-        place = [0, *accumulate(left)]
+        place = list(accumulate(left, initial=0))
         blocks = list(compress(self.blocks, left))
         length = sum(map(len, blocks))
-        kept = [(content_hash(tag, blocks[place[s]:place[e]]), place[s], place[e])
-                for tag, s, e in self.subtrees if place[e] > place[s]]
-        return blocks, [(h, s, e) for h, s, e in kept if 2 * sum(map(len, blocks[s:e])) <= length]
+        kept = [(tag, place[s], place[e]) for tag, s, e in self.subtrees if place[e] > place[s]]
+        return blocks, [(content_hash(tag, blocks[s:e]), s, e, 2 * sum(map(len, blocks[s:e])) > length) for tag, s, e in kept]
+
 
+def read_page(html: str | None) -> tuple[list[str], list[tuple[int, int, int, bool]]]:
+    """Text blocks of one page in order, and hash, first and end block of what may be a template.
 
-def read_page(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """Text blocks of one page in order, and hash, first and end block of what may be a template."""
+    The last value tells whether that holds most of the page's text.
+    """
     page = Page()
     page.feed(html or "")
     return page.finish()
@@ -205,10 +205,10 @@ def read_page(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
 
 def page_parts(html: Column) -> Column:
     """``read_page`` as a column: a struct of ``blocks`` and ``subtrees``."""
-    @F.arrow_udf("blocks array<string>, subtrees array<struct<hash: long, first: int, end: int>>")
+    @F.arrow_udf("blocks array<string>, subtrees array<struct<hash: long, first: int, end: int, most: boolean>>")
     def parts(pages: pa.Array) -> pa.Array:
         read = [read_page(p.as_py()) for p in pages]
-        subtree = pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])
+        subtree = pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32()), ("most", pa.bool_())])
         return pa.StructArray.from_arrays(
             [pa.array([blocks for blocks, _ in read], pa.list_(pa.string())),
              pa.array([[dict(zip(subtree.names, s, strict=True)) for s in trees] for _, trees in read], pa.list_(subtree))],
@@ -231,8 +231,9 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.05,
     is searched for the site's template: subtrees are hashed and counted per
     host over different texts, and those on at least ``least_pages`` pages and
     ``least_share`` of the host's pages are deleted.  Copies of one page
-    count once, so a copied article isn't taken for a template.  Only pages
-    with such a subtree are shuffled.
+    count once, so a copied article isn't taken for a template.  Where that would
+    leave a page without text, a subtree with most of its text stays.  Only pages
+    with a subtree are shuffled.
 
     A null or empty page has an empty text.  Repeated rows are pages of their own.
     """
@@ -252,7 +253,9 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.05,
                        .select("host", "hash"), "templates")
     # A page has few subtrees, so its spans make a short list.
     gone = written(spans.join(template, ["host", "hash"]).groupBy("row")
-                   .agg(F.collect_set(F.struct("first", "end")).alias("gone")), "template-spans")
-    left = F.expr("filter(blocks, (b, i) -> gone is null or not exists(gone, g -> i >= g.first and i < g.end))")
-    clean = trees.join(gone, "row", "left").select(id_col, url_col, F.concat_ws(" ", left).alias("text"))
+                   .agg(F.collect_set(F.struct("first", "end", "most")).alias("gone")), "template-spans")
+    left = "filter(blocks, (b, i) -> gone is null or not exists(gone, g -> i >= g.first and i < g.end{}))".format
+    clean = trees.join(gone, "row", "left").withColumn("left", F.expr(left(""))) \
+        .select(id_col, url_col, F.concat_ws(" ", F.when(F.size("left") > 0, F.col("left"))
+                                             .otherwise(F.expr(left(" and not g.most")))).alias("text"))
     return read.where(F.size("subtrees") == 0).select(id_col, url_col, joined).unionByName(clean)

@@ -46,6 +46,13 @@ def test_main_text_deletes_a_sites_template_but_not_copied_articles(spark):
     assert {r.page_id: r.text for r in found} == {i: text(i) if i < 8 else "Call us any time " + text(1) for i in range(16)}
 
 
+def test_main_text_deletes_a_template_longer_than_the_article(spark):
+    template = "<div>Call us any time, we are happy to help with all that you may need.</div>"
+    rows = [(i, "http://a/x", f"{template}<p>Short {i}.</p>") for i in range(6)] + [(6, "http://a/x", template)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Short {i}." for i in range(6)} | {6: template[5:-6]}
+
+
 def test_urls_are_judged_by_the_longest_rule_and_then_by_links(spark):
     link = '<a class="x" href="http://{}/p">'.format
     pages = [(1, "http://Spam.BAD/x?y", ""), (2, "https://good.org/fr/a#b", link("friend.com")), (3, "http://farm.com/", link("spam.bad")),
