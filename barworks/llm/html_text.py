@@ -223,14 +223,14 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
 
 
-def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.05,
+def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.05, enough_pages: int = 100,
               id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: its id, URL and the ``text`` of its article.
 
     Menus, adverts and the like go by element, role and name.  What remains
     is searched for the site's template: subtrees are hashed and counted per
     host over different texts, and those on at least ``least_pages`` pages and
-    ``least_share`` of the host's pages are deleted.  Copies of one page
+    ``least_share`` of the host's pages are deleted; on a large host, ``enough_pages`` suffice.  Copies of one page
     count once, so a copied article isn't taken for a template.  Where that would
     leave a page without text, a subtree with most of its text stays.  Only pages
     with a subtree are shuffled.
@@ -248,8 +248,9 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.05,
     sizes = read.select("host", texts.alias("page")).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     spans = trees.select("row", "host", texts.alias("page"), F.explode("subtrees").alias("tree")) \
         .select("row", "host", "page", "tree.*")
+    needed = F.greatest(F.lit(least_pages), F.least(F.lit(enough_pages), least_share * F.col("pages")))
     template = written(spans.select("host", "hash", "page").distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"))
-                       .join(sizes, "host").where((F.col("n") >= least_pages) & (F.col("n") >= least_share * F.col("pages")))
+                       .join(sizes, "host").where(F.col("n") >= needed)
                        .select("host", "hash"), "templates")
     # A page has few subtrees, so its spans make a short list.
     gone = written(spans.join(template, ["host", "hash"]).groupBy("row")

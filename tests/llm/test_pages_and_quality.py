@@ -53,6 +53,12 @@ def test_main_text_deletes_a_template_longer_than_the_article(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Short {i}." for i in range(6)} | {6: template[5:-6]}
 
 
+def test_main_text_deletes_a_sections_template_on_a_large_host(spark):
+    rows = [(i, "http://a/x", f"<p>Article {i} of a large site.</p>" + "<div>Call us</div>" * (i < 110)) for i in range(3000)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Article {i} of a large site." for i in range(3000)}
+
+
 def test_urls_are_judged_by_the_longest_rule_and_then_by_links(spark):
     link = '<a class="x" href="http://{}/p">'.format
     pages = [(1, "http://Spam.BAD/x?y", ""), (2, "https://good.org/fr/a#b", link("friend.com")), (3, "http://farm.com/", link("spam.bad")),
