@@ -55,8 +55,8 @@ def spread(shares: DataFrame, seeds: DataFrame, trust: DataFrame | None = None,
                            .agg(*((DAMPING * F.sum(F.col("share") * F.col(c))).alias(c) for c in ("allow", "block"))), "rank")
         passed = received.join(seeds, "host", "left_anti")
         if trust is not None:
-            outweighs = F.col("block") > F.coalesce("trust", F.lit(0.0))
-            passed = passed.join(trust, "host", "left").select("host", "allow", F.when(outweighs, F.col("block")).otherwise(0.0).alias("block"))
+            block = F.when(F.col("block") > F.coalesce("trust", F.lit(0.0)), F.col("block")).otherwise(0.0)
+            passed = passed.join(trust, "host", "left").select("host", "allow", block.alias("block"))
         rank = passed.union(seeds)
     return received
 
