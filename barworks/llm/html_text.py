@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import accumulate, compress
+from itertools import accumulate, compress, takewhile
 
 import pyarrow as pa
 import xxhash
@@ -29,10 +29,12 @@ DROPPED_NAMES = re.compile(r"(?<![a-z])(ads?|advert(s|isement|ising)?|sponsor(ed
                            r"breadcrumbs?|sidebar|side-bar|header|footer|masthead|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
                            r"subscribe|subscription|share|sharing|social|related|recommended|comments?|"
                            r"disqus|respond|login|signup)(?![a-z])", re.I)
+#: How a name begins that tells what an element has or lacks, not what it is.
+ABOUT_OTHERS = re.compile(r"(has|have|no|not|with|without|hide|show|is|js)-", re.I)
 #: Weight of the text in an element with a clear name: it stays only where there is next to no other text.
 SURE = 0.01
 #: Elements that may be a site's template; single paragraphs and headings are left to the article.
-CONTAINERS = frozenset("div section ul ol dl table figure details center fieldset".split())
+CONTAINERS = frozenset("div section ul ol dl table figure details center fieldset form".split()) | ASIDE
 #: What a start tag closes if it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -41,22 +43,17 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 def doubt_of(tag: str, attrs: dict[str, str | None]) -> float | None:
     """How much an element's own text weighs against dropping it, or null if nothing speaks for that.
 
-    A listed word alone is a clear sign.  Within a longer name, as in ``has-sidebar`` or ``social-science``, it
-    may be about something else, and a form may be around the whole page.
+    A name with a listed word is a clear sign, as in ``comment-list``, unless it tells what the element has
+    or lacks, as ``has-sidebar`` does.  A form may be around the whole page.
     """
     if tag in ASIDE or (role := (attrs.get("role") or "").lower()) in DROPPED_ROLES and role != "form":
         return 0
     names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".replace("_", "-")
     if DROPPED_NAMES.search(names):
-        return SURE if any(DROPPED_NAMES.fullmatch(n) for n in names.split()) else 1
+        return SURE if any(DROPPED_NAMES.search(n) and not ABOUT_OTHERS.match(n) for n in names.split()) else 1
     return 1 if tag == "form" or role == "form" else None
 
 
-def content_hash(tag: str, blocks: list[str]) -> int:
-    """Signed 64-bit hash of an element's tag and text."""
-    return xxhash.xxh3_64_intdigest("\n".join([tag, *blocks]).encode()) - (1 << 63)
-
-
 @dataclass
 class Element:
     tag: str
@@ -64,6 +61,8 @@ class Element:
     main: bool
     start: int
     doubt: float | None = None
+    #: Grows with the blocks and the closed elements inside, so nothing is hashed twice.
+    content: xxhash.xxh3_64 = field(default_factory=xxhash.xxh3_64)
 
 
 @dataclass
@@ -73,10 +72,12 @@ class Page(HTMLParser):
     opened: list[Element] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
     in_main: list[bool] = field(default_factory=list)
-    subtrees: list[tuple[str, int, int]] = field(default_factory=list)
+    subtrees: list[tuple[int, int, int]] = field(default_factory=list)
     articles: list[tuple[str, int, int]] = field(default_factory=list)
     asides: list[tuple[float, int, int]] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
+    #: Whether all text of the open block is in inline elements with a listed name.
+    all_named: bool = True
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -86,7 +87,12 @@ class Page(HTMLParser):
         if block := " ".join("".join(self.text).split()):
             self.blocks.append(block)
             self.in_main.append(bool(self.opened and self.opened[-1].main))
+            if self.all_named:
+                self.asides.append((SURE, len(self.blocks) - 1, len(self.blocks)))
+            if around := next((e for e in reversed(self.opened) if e.tag not in INLINE), None):
+                around.content.update(block.encode() + b"\n")
         self.text.clear()
+        self.all_named = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -105,8 +111,7 @@ class Page(HTMLParser):
         above = self.opened[-1] if self.opened else Element("", False, False, 0)
         named = dict(attrs)
         doubt = None if tag in ("html", "body", "main", "article") else doubt_of(tag, named)
-        dropped = above.dropped or tag in DROPPED or "hidden" in named or named.get("aria-hidden") == "true" \
-            or tag in INLINE and doubt is not None
+        dropped = above.dropped or tag in DROPPED or "hidden" in named or named.get("aria-hidden") == "true"
         self.opened.append(Element(tag, dropped, above.main or tag in ("article", "main"), len(self.blocks), doubt))
 
     def end_head(self, anywhere: bool = False) -> None:
@@ -127,14 +132,20 @@ class Page(HTMLParser):
                 return
 
     def shut(self, index: int) -> None:
-        """Close an element and what is still open in it."""
-        self.end_block()
+        """Close an element and what is still open in it; inline elements don't end a block."""
+        if any(e.tag not in INLINE for e in self.opened[index:]):
+            self.end_block()
         while len(self.opened) > index:
             e = self.opened.pop()
+            if e.tag in INLINE:
+                continue
             if e.dropped or len(self.blocks) == e.start:
                 continue
+            e.content.update(e.tag.encode())
+            if around := next((a for a in reversed(self.opened) if a.tag not in INLINE), None):
+                around.content.update(e.content.digest())
             if e.tag in CONTAINERS:
-                self.subtrees.append((e.tag, e.start, len(self.blocks)))
+                self.subtrees.append((e.content.intdigest() - (1 << 63), e.start, len(self.blocks)))
             if e.tag in ("article", "main"):
                 self.articles.append((e.tag, e.start, len(self.blocks)))
             if e.doubt is not None:
@@ -145,6 +156,9 @@ class Page(HTMLParser):
             self.end_head()
         if not (self.opened and self.opened[-1].dropped):
             self.text.append(data)
+            if self.all_named and not data.isspace():
+                inline = takewhile(lambda e: e.tag in INLINE, reversed(self.opened))
+                self.all_named = any(e.doubt is not None for e in inline)
 
     def beside_article(self) -> list[bool]:
         """For each block, whether it is in an element that is dropped.
@@ -175,28 +189,26 @@ class Page(HTMLParser):
                 gone[s:e] = [True] * (e - s)
         return gone
 
-    def finish(self) -> tuple[list[str], list[tuple[int, int, int, bool]]]:
-        """Blocks of the article and its possible templates.
+    def finish(self) -> tuple[list[str], list[bool], list[tuple[int, int, int, bool]]]:
+        """All blocks, which of them seem to be the article, and all possible templates.
 
         Text outside ``main`` and ``article`` is left out only if most of the text is inside.
         """
         self.close()
+        self.end_block()
         self.shut(0)
         left = [not gone for gone in self.beside_article()]
         marked = [inside and stays for inside, stays in zip(self.in_main, left, strict=True)]
         if 2 * sum(map(len, compress(self.blocks, marked))) > sum(map(len, compress(self.blocks, left))):
             left = marked
-        place = list(accumulate(left, initial=0))
-        blocks = list(compress(self.blocks, left))
-        length = sum(map(len, blocks))
-        kept = [(tag, place[s], place[e]) for tag, s, e in self.subtrees if place[e] > place[s]]
-        return blocks, [(content_hash(tag, blocks[s:e]), s, e, 2 * sum(map(len, blocks[s:e])) > length) for tag, s, e in kept]
+        sizes = list(accumulate((len(b) * stays for b, stays in zip(self.blocks, left, strict=True)), initial=0))
+        return self.blocks, left, [(h, s, e, 2 * (sizes[e] - sizes[s]) > sizes[-1]) for h, s, e in self.subtrees]
 
 
-def read_page(html: str | None) -> tuple[list[str], list[tuple[int, int, int, bool]]]:
-    """Text blocks of one page in order, and hash, first and end block of what may be a template.
+def read_page(html: str | None) -> tuple[list[str], list[bool], list[tuple[int, int, int, bool]]]:
+    """Text blocks of one page in order, whether each seems to be the article's, and what may be a template.
 
-    The last value tells whether that holds most of the page's text.
+    The latter are hash, first and end block, and whether most of the article is in it.
     """
     page = Page()
     page.feed(html or "")
@@ -204,15 +216,17 @@ def read_page(html: str | None) -> tuple[list[str], list[tuple[int, int, int, bo
 
 
 def page_parts(html: Column) -> Column:
-    """``read_page`` as a column: a struct of ``blocks`` and ``subtrees``."""
-    @F.arrow_udf("blocks array<string>, subtrees array<struct<hash: long, first: int, end: int, most: boolean>>")
+    """``read_page`` as a column: a struct of ``blocks``, ``article`` and ``subtrees``."""
+    subtree = pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32()), ("most", pa.bool_())])
+
+    @F.arrow_udf("blocks array<string>, article array<boolean>, "
+                 "subtrees array<struct<hash: long, first: int, end: int, most: boolean>>")
     def parts(pages: pa.Array) -> pa.Array:
-        read = [read_page(p.as_py()) for p in pages]
-        subtree = pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32()), ("most", pa.bool_())])
+        blocks, article, trees = zip(*(read_page(p.as_py()) for p in pages), strict=True) if len(pages) else ((), (), ())
         return pa.StructArray.from_arrays(
-            [pa.array([blocks for blocks, _ in read], pa.list_(pa.string())),
-             pa.array([[dict(zip(subtree.names, s, strict=True)) for s in trees] for _, trees in read], pa.list_(subtree))],
-            names=["blocks", "subtrees"])
+            [pa.array(blocks, pa.list_(pa.string())), pa.array(article, pa.list_(pa.bool_())),
+             pa.array([[dict(zip(subtree.names, s, strict=True)) for s in t] for t in trees], pa.list_(subtree))],
+            names=["blocks", "article", "subtrees"])
 
     return parts(html)
 
@@ -227,24 +241,25 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.05,
               id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: its id, URL and the ``text`` of its article.
 
-    Menus, adverts and the like go by element, role and name.  What remains
-    is searched for the site's template: subtrees are hashed and counted per
-    host over different texts, and those on at least ``least_pages`` pages and
+    The site's template goes first: subtrees, menus and footers included, are hashed and counted per
+    host over different articles, and those on at least ``least_pages`` pages and
     ``least_share`` of the host's pages are deleted; on a large host, ``enough_pages`` suffice.  Copies of one page
     count once, so a copied article isn't taken for a template.  Where that would
-    leave a page without text, a subtree with most of its text stays.  Only pages
-    with a subtree are shuffled.
+    leave a page without text, a subtree with most of its text stays.  Menus, adverts and
+    the like that differ from page to page go by element, role and name.  Only hashes and places of subtrees are shuffled
+    until the deleted places return to their pages.
 
     A null or empty page has an empty text.  Repeated rows are pages of their own.
     """
     read = pages.select(F.col(id_col), F.col(url_col), page_parts(F.col(html_col)).alias("page")) \
         .select(id_col, url_col, "page.*", host_of(F.col(url_col)).alias("host"))
     read = written(read.withColumn("row", F.monotonically_increasing_id()), "pages")
-    joined = F.concat_ws(" ", "blocks").alias("text")
+    left = "filter(blocks, (b, i) -> article[i] and (gone is null or not exists(gone, g -> i >= g.first and i < g.end{})))".format
+    joined = F.expr("concat_ws(' ', filter(blocks, (b, i) -> article[i]))").alias("text")
     trees = read.where(F.size("subtrees") > 0)
     if trees.isEmpty():
         return read.select(id_col, url_col, joined)
-    texts = F.xxhash64(F.concat_ws(" ", "blocks"))
+    texts = F.xxhash64(joined)
     sizes = read.select("host", texts.alias("page")).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     spans = trees.select("row", "host", texts.alias("page"), F.explode("subtrees").alias("tree")) \
         .select("row", "host", "page", "tree.*")
@@ -255,7 +270,6 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.05,
     # A page has few subtrees, so its spans make a short list.
     gone = written(spans.join(template, ["host", "hash"]).groupBy("row")
                    .agg(F.collect_set(F.struct("first", "end", "most")).alias("gone")), "template-spans")
-    left = "filter(blocks, (b, i) -> gone is null or not exists(gone, g -> i >= g.first and i < g.end{}))".format
     clean = trees.join(gone, "row", "left").withColumn("left", F.expr(left(""))) \
         .select(id_col, url_col, F.concat_ws(" ", F.when(F.size("left") > 0, F.col("left"))
                                              .otherwise(F.expr(left(" and not g.most")))).alias("text"))

@@ -20,6 +20,11 @@ def test_main_text_drops_what_is_not_the_article(spark):
     assert html_text.main_text(rows.where("false")).count() == 0
 
 
+def article(page):
+    blocks, stays, _ = html_text.read_page(page)
+    return [b for b, s in zip(blocks, stays, strict=True) if s]
+
+
 @pytest.mark.parametrize("page", [
     "<div class='has-sidebar'><article>{}</article><div class='sidebar'>Side</div></div>",
     "<div id='no-comments'><p>{}</p></div><p>By me</p>", "<section class='social-science'>{}</section>",
@@ -27,14 +32,28 @@ def test_main_text_drops_what_is_not_the_article(spark):
     "<head><title>T</title><body><p>{}</p>", "<head><meta name='a'><title>T</title><p>{}</p>", "<title>T</title>{}",
     "<article>{}</article><div class='comments'><article>First!</article></div>", "<nav>A menu that is longer than the story</nav>{}"])
 def test_main_text_keeps_an_article_whatever_is_around_it(page):
-    blocks, _ = html_text.read_page(page.format("The story itself."))
-    assert [b for b in blocks if b != "By me"] == ["The story itself."]
+    assert [b for b in article(page.format("The story itself.")) if b != "By me"] == ["The story itself."]
 
 
 def test_main_text_keeps_a_story_beside_marked_teasers():
     page = "<div><p>The story itself is in a plain element.</p></div><article>Read on</article><article>More</article>"
-    assert html_text.read_page(page)[0] == ["The story itself is in a plain element.", "Read on", "More"]
-    assert html_text.read_page("<article>The story is marked.</article><div>Read on</div>")[0] == ["The story is marked."]
+    assert article(page) == ["The story itself is in a plain element.", "Read on", "More"]
+    assert article("<article>The story is marked.</article><div>Read on</div>") == ["The story is marked."]
+
+
+def test_main_text_keeps_named_inline_elements_in_running_text():
+    assert article("<p>She won the <a class='promo-link'>Nobel prize</a> in <span class='header-year'>1921</span>.</p>"
+                   "<p><a class='share'>Share</a> <span class='ad'>Buy</span></p>") == ["She won the Nobel prize in 1921."]
+
+
+@pytest.mark.parametrize("name", ["comment-list", "cookie-banner", "site-footer", "comments_area"])
+def test_main_text_drops_long_elements_with_compound_names(name):
+    assert article(f"<p>A short story.</p><div class='{name}'><p>{'Much longer than that. ' * 4}</p></div>") == ["A short story."]
+
+
+def test_deeply_nested_elements_are_hashed_once():
+    blocks, _, subtrees = html_text.read_page("<div>a" * 3000)
+    assert len(blocks) == 3000 and len({h for h, *_ in subtrees}) == 3000
 
 
 def test_main_text_deletes_a_sites_template_but_not_copied_articles(spark):
@@ -84,6 +103,35 @@ def test_every_host_of_a_large_link_farm_is_blocked(spark):
     assert {h for h, v in found.items() if v == "block"} == {"spam.bad", *(f"farm{i}.com" for i in range(300))}
 
 
+def test_one_link_among_many_blocks_nobody(spark):
+    # Made-up hosts: one of a thousand links leads to a blocked host; two more hosts link on to that one.
+    links = ["spam.bad", *(f"n{i}.com" for i in range(999))]
+    pages = [("big.com", links), ("next.com", ["big.com"]), ("third.com", ["next.com"]), ("spam.bad", [])]
+    rows = [(h, f"http://{h}/", "".join(f'<a href="http://{t}/">' for t in to)) for h, to in pages]
+    found = url_trust.judge_urls(spark.createDataFrame(rows, "page_id string, url string, html string"), {"bad/": "block"})
+    assert {r.host for r in found.where("verdict = 'block'").collect()} == {"spam.bad"}
+
+
+def test_spreading_equals_a_plain_loop(spark):
+    draw = np.random.default_rng(5)
+    n, links = 12, draw.random((12, 12)) < 0.25
+    links[np.arange(n), np.arange(n)] = False
+    shares = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+    seeds = np.zeros((n, 2))
+    seeds[0, 0] = seeds[1, 1] = 1
+    rank = seeds.copy()
+    for _ in range(200):
+        received = url_trust.DAMPING * shares.T @ rank
+        rank = np.where(seeds.any(axis=1, keepdims=True), seeds, received)
+    rows = [(str(i), str(j), float(shares[i, j])) for i, j in np.argwhere(links)]
+    found = url_trust.spread(spark.createDataFrame(rows, "source string, target string, share double"),
+                             spark.createDataFrame([("0", 1.0, 0.0), ("1", 0.0, 1.0)], "host string, allow double, block double"))
+    got = np.zeros((n, 2))
+    for r in found.collect():
+        got[int(r.host)] = r.allow, r.block
+    assert np.abs(got - received).max() < 0.01
+
+
 def test_quality_model_separates_held_out_texts(spark):
     draw = np.random.default_rng(2)
     words = np.array(["rain", "falls", "on", "the", "quiet", "old", "town", "again"])
