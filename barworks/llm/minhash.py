@@ -27,6 +27,13 @@ def powers(n: int) -> np.ndarray:
     return _powers[:, :n]
 
 
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Hashes whose every bit depends on all bits of ``h``; different values stay different."""
+    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53), (33, 1)):
+        h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
+    return h
+
+
 def shingle_hashes(words: list[bytes], shingle: int) -> np.ndarray:
     """64-bit hashes of all runs of ``shingle`` words; of a shorter text, one of all its words."""
     text = np.frombuffer(b" ".join(words), np.uint8)
@@ -36,10 +43,7 @@ def shingle_hashes(words: list[bytes], shingle: int) -> np.ndarray:
     starts, ends = starts[:len(starts) - few], ends[few:]
     up, down = powers(len(text))
     totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[text] * up, dtype=np.uint64)])
-    h = (totals[ends] - totals[starts]) * down[starts]
-    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53), (33, 1)):
-        h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
-    return h
+    return mixed((totals[ends] - totals[starts]) * down[starts])
 
 
 def sketch(words: list[bytes], shingle: int = 5) -> bytes:
@@ -63,8 +67,10 @@ def sketch(words: list[bytes], shingle: int = 5) -> bytes:
         found = full[probe[empty]]
         source[empty[found]] = probe[empty[found]]
         empty = empty[~found]
-    source[empty] = np.argmax(full)
-    low = ((least[source] + bins) * np.uint64(BASE) >> np.uint64(64 - BITS)).astype(np.uint8)
+    if len(empty):  # the full bin that a hash of both bins prefers, which is as random as probing on
+        some = np.flatnonzero(full)
+        source[empty] = some[np.argmin(mixed(empty[:, None].astype(np.uint64) << np.uint64(32) | some.astype(np.uint64)), axis=1)]
+    low = (mixed(least[source] ^ mixed(bins)) >> np.uint64(64 - BITS)).astype(np.uint8)
     return (low[::2] << 4 | low[1::2]).tobytes()
 
 

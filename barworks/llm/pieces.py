@@ -107,7 +107,7 @@ class PieceCodec:
         if not text:
             return "", ""
         known = self.chunks
-        found = [known.get(c) or self.learn(c) for c in CHUNKS(" " + text)]
+        found = [known.get(c) or self.learn(c) for c in CHUNKS(" " + text.replace(SPACE, " "))]
         return " ".join([ids for ids, _ in found]), "".join([decoded for _, decoded in found])[1:]
 
     def check(self) -> None:
@@ -131,7 +131,8 @@ def encode_pieces(text: Column, model_file: str, end_id: int) -> Column:
     """Encode whole texts, end id last, and decode them again.
 
     Gives a struct of ``ids`` (decimal, joined by one space) and ``decoded``.
-    A null or empty text is its end id alone and decodes to an empty text.
+    A null or empty text is its end id alone and decodes to an empty text.  A text of any
+    length is encoded whole, and repeated rows each.
     """
     @F.arrow_udf("ids string, decoded string")
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -190,6 +190,9 @@ def test_pieces_equal_the_library(docs, plain):
     for r in docs.select("doc_id", pieces.encode_pieces(F.col("text"), model, 2).alias("p")).collect():
         want = library.encode(plain[r.doc_id], add_eos=True)
         assert r.p.ids == " ".join(map(str, want)) and r.p.decoded == library.decode(want)
+    codec = pieces.piece_codec(model)
+    for text in ("▁ a", " ▁▁b ▁", "a▁ ▁b\n▁", "▁"):
+        assert codec.encode(text) == (" ".join(map(str, library.encode(text))), library.decode(library.encode(text)))
 
 
 def test_fingerprints_estimate_shared_shingles():
@@ -206,3 +209,9 @@ def test_likeness_of_texts_without_words(spark):
     prints = rows.select(minhash.document_fingerprint(F.col("a")).alias("a"), minhash.document_fingerprint(F.col("b")).alias("b"))
     near = [r[0] for r in prints.select(minhash.likeness(F.col("a"), F.col("b"))).collect()]
     assert near[:3] == [1, 1, 0] and near[3] < 0.15
+
+
+def test_unrelated_short_texts_are_not_alike():
+    prints = [np.frombuffer(minhash.sketch([b"word%d" % i]), np.uint8) for i in range(400)]
+    same = [np.count_nonzero((a ^ b) & 15 == 0) + np.count_nonzero((a ^ b) >> 4 == 0) for a, b in zip(prints, prints[1:], strict=False)]
+    assert max((s / minhash.BINS - 1 / 16) / (15 / 16) for s in same) < 0.1
