@@ -17,11 +17,11 @@ from barworks.llm.pieces import piece_digests
 from barworks.llm.quality import held_out, quality_score, text_statistics, train_on_documents
 from barworks.llm.sharding import assign_shards
 from barworks.llm.simhash import near_duplicates
-from barworks.llm.storage import written
+from barworks.llm.storage import prepare_workers, written
 from barworks.llm.token_files import read_token_files, write_token_files
 from barworks.llm.url_trust import judge_urls
 from barworks.session import scratch_path
-from barworks.sources.tables import read_table
+from barworks.sources import tables
 
 WORD_VOCABULARY, PIECE_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -34,6 +34,12 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a stored table for an operator whose Python workers need this package."""
+    prepare_workers(spark)
+    return tables.read_table(spark, tables_dir, name)
+
+
 def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article text and length of every web page."""
     return main_text(read_table(spark, tables_dir, "pages")) \

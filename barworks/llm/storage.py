@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barworks.session import scratch_path
+from barworks.session import scratch_path, ship_library
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -27,3 +27,9 @@ def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= rows:
         spark.conf.set(name, rows)
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in Python workers and bound the batches they get."""
+    ship_library(spark)
+    limit_batches(spark)
