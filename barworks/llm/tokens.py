@@ -22,7 +22,10 @@ class _Parts(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        if part.isascii() and part.isalpha() and part.islower():  # nothing to normalise or split
+            ids = [token.id for token in self.tokenizer.model.tokenize(part)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
         self[part] = out = np.array(ids, dtype="<u4").tobytes()
         return out
 
