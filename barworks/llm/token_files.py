@@ -135,26 +135,28 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
     spark, id_type = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        known, end = word_encoder(tokenizer_file), end_id.to_bytes(4, "little")
-        return pa.array([known.encode(t.as_py()) + end for t in texts], pa.binary())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, dtype=np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, end, total = word_encoder(tokenizer_file), end_id.to_bytes(4, "little"), np.zeros(0, dtype=np.int64)
         for b in batches:
-            for ids in b["ids"]:
-                more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                more[:len(total)] += total
-                total = more
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], names=["id", "n"])
-
-    tokens = written(docs.select(id_col, encode(text_col).alias("ids")), "token-ids")
-    counts = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    found = np.array([(r["id"], r["n"]) for r in counts.toLocalIterator()], dtype=np.int64).reshape(-1, 2)
-    totals = np.zeros(int(found[:, 0].max(initial=0)) + 1, dtype=np.int64)
-    totals[found[:, 0]] = found[:, 1]
+            rows = [known.encode(t.as_py()) + end for t in b[1]]
+            more = np.bincount(np.frombuffer(b"".join(rows), "<u4"), minlength=len(total))
+            more[:len(total)] += total
+            total = more
+            yield pa.record_batch([b[0], pa.array(rows, pa.binary()), pa.nulls(len(b), pa.binary())],
+                                  schema=encoded)
+        yield pa.record_batch([pa.nulls(1, encoded[0].type), pa.nulls(1, pa.binary()),
+                               pa.array([total.astype("<i8").tobytes()], pa.binary())], schema=encoded)
+
+    kind = docs.select(id_col).schema.add("ids", "binary").add("counts", "binary")
+    encoded = to_arrow_schema(kind)
+    # Each task ends with a row of its own, which holds how often it saw each id.
+    stored = written(docs.select(id_col, text_col).mapInArrow(encode, kind), "token-ids")
+    tokens = stored.where("counts is null").select(id_col, "ids")
+    totals = np.zeros(0, dtype=np.int64)
+    for row in stored.where("counts is not null").select("counts").toLocalIterator():
+        counts = np.frombuffer(row["counts"], "<i8")
+        totals = np.pad(totals, (0, max(0, len(counts) - len(totals))))
+        totals[:len(counts)] += counts
     lengths = code_lengths(totals)
     codes = canonical_codes(lengths)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)], "id long, length int") \
