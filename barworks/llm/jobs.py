@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barworks.llm.byte_pairs import byte_digests
 from barworks.llm.exact_copies import exact_copies
 from barworks.llm.html_text import main_text
 from barworks.llm.packing import pack_documents
@@ -24,6 +25,7 @@ from barworks.session import scratch_path
 from barworks.sources import tables
 
 WORD_VOCABULARY, PIECE_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: A document is kept at this score or above.
 GOOD_ENOUGH = 0.3
@@ -75,6 +77,12 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("doc_id", "d.*")
 
 
+def encode_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents with the byte-level vocabulary and decode them again."""
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", byte_digests(docs["text"], vocabulary(BYTE_VOCABULARY)).alias("d")).select("doc_id", "d.*")
+
+
 def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group equal texts and name the document of each group that stays."""
     return exact_copies(read_table(spark, tables_dir, "documents"))
