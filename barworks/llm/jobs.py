@@ -21,6 +21,7 @@ from barworks.llm.simhash import near_duplicates
 from barworks.llm.storage import prepare_workers, written
 from barworks.llm.token_files import read_token_files, write_token_files
 from barworks.llm.url_trust import judge_urls
+from barworks.llm.whitening import whiten_embeddings as whiten
 from barworks.session import scratch_path
 from barworks.sources import tables
 
@@ -109,3 +110,8 @@ def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path, vocabulary(WORD_VOCABULARY), end_id=2)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project all embeddings on their 32 main components, each scaled to a variance of one."""
+    return whiten(read_table(spark, tables_dir, "embeddings"), components=32)
