@@ -18,6 +18,7 @@ from barworks.plans import bars, chat, lake, models, questions, refresh, request
 from barworks.plans import vectors as pv
 from barworks.sources import snapshots
 from barworks.sources.lake import read_lake_files, snapshot_manifest
+from barworks.sources.store import Conflict, Store
 from barworks.sources.tables import read_table
 from barworks.streaming import ingest
 from tests.compare import compare, duck
@@ -164,6 +165,39 @@ def test_stream_in_any_order_equals_the_batch_replay(spark, data_root, tmp_path)
     assert not compare(streamed, refresh.LAKE_BACKFILL_SQL, tables)
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_series(spark, tmp_path):
+    def snapshot(path, symbol, close, line=1):
+        return path, symbol, "daily", dt.datetime(2030, 1, line), 1.0, 1.0, 1.0, close, 1.0, ["close"]
+
+    kind = "file_path string, symbol string, timeframe string, timestamp timestamp_ntz, open double, high double, " \
+           "low double, close double, volume double, header array<string>"
+    store = Store(spark, str(tmp_path / "state"))
+
+    def apply(batch, *rows):
+        ingest.apply_batch(store, spark.createDataFrame(rows, kind).withColumn("line", F.lit(1)), {"stream": batch})
+        return store.state()
+
+    first = apply(0, *(snapshot("a", f"S{i}", float(i)) for i in range(40)))
+    second = apply(1, snapshot("b", "S7", 70.0), snapshot("b", "S7", 71.0, 2))
+    changed = {b for b, folders in second["tables"]["bars"].items() if first["tables"]["bars"].get(b) != folders}
+    assert len(first["tables"]["bars"]) > 30 and len(changed) == 1
+    apply(2, snapshot("a", "S7", 7.0))  # an earlier file that arrives late overwrites nothing
+    found = {(r.symbol, r.timestamp.day): r.close for r in ingest.ingested_bars(spark, store.root).collect()}
+    assert found == {(f"S{i}", 1): float(i) for i in range(40)} | {("S7", 1): 70.0, ("S7", 2): 71.0}
+
+
+def test_a_store_shows_only_committed_folders_and_refuses_a_second_writer(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    schema = spark.range(0).schema
+    start = store.state()
+    written = store.write(spark.range(5))
+    assert store.read(store.state(), "t", schema).count() == 0
+    store.commit(start, added={"t": written})
+    with pytest.raises(Conflict):
+        store.commit(start, added={"t": store.write(spark.range(9))})
+    assert store.read(store.state(), "t", schema).count() == 5 and store.versions() == [1]
+
+
 def test_written_objects_read_back_equal(spark, data_root):
     tables = _tables(data_root, "odd")
     back = chat.write_objects(spark, tables)
