@@ -39,6 +39,16 @@ def classify_time_period(text: Column | str) -> Column:
     return F.when(low.contains("hourly"), "hourly").when(low.contains("daily"), "daily").otherwise("short-term")
 
 
+def json_object(body: Column | str) -> Column:
+    """Fields of a JSON object as a map of texts, NULL if the text is anything else.
+
+    Spark's own parser stops after the first value.  Here a marked object follows the text in an
+    array; text behind the object makes the array invalid or moves the mark.
+    """
+    found = F.from_json(F.concat(F.lit("["), _col(body), F.lit(', {"end of text": ""}]')), "array<map<string,string>>")
+    return F.when((F.size(found) == 2) & F.map_contains_key(found[1], "end of text"), found[0])
+
+
 REPLY_TEXT_PATH = "$.candidates[0].content.parts[0].text"
 
 

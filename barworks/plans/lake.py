@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barworks.functions import keys
 from barworks.plans.sqltext import bar_time_sql, number_sql
 from barworks.schemas import INDICATORS, OHLCV
-from barworks.sources import lake
+from barworks.session import scratch_path
+from barworks.sources import lake, mirror
 from barworks.sources.tables import read_table
 
 
@@ -68,6 +69,14 @@ def read_analyses_json(spark: SparkSession, tables_dir: str, limit: int = 5) ->
     return lake.read_analyses_json(_objects(spark, tables_dir), limit)
 
 
+def mirror_lake(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Copy every object byte for byte under ``root``; length and digest of each copy as read back."""
+    to = root or scratch_path(spark, "mirror")
+    listed = scratch_path(spark, "mirrored-keys")
+    mirror.write_raw_objects(_objects(spark, tables_dir), to).write.parquet(listed)
+    return mirror.object_digests(spark.read.parquet(listed), to)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _kv(i):
@@ -156,3 +165,6 @@ SELECT path, json_extract_string(content, '$.title') AS title, json_extract_stri
   coalesce(json_extract_string(content, '$.analysis'), json_extract_string(content, '$.content')) AS content,
   CASE WHEN json_type(content, '$.symbols') = 'ARRAY' THEN json_extract_string(content, '$.symbols[*]') END AS symbols
 FROM a"""
+
+MIRROR_LAKE_SQL = """SELECT path, CAST(octet_length(encode(content)) AS BIGINT) AS length, sha256(content) AS sha256
+FROM lake_objects"""

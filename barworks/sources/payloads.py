@@ -13,16 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barworks.functions.text import json_object
 from barworks.functions.times import parse_number
 from barworks.operators.lookup import literal_map
 from barworks.schemas import OHLCV
 
-TOP = "map<string,string>"
 SERIES = "map<string,map<string,string>>"
 
 
 def _parsed(body: Column) -> Column:
-    return F.from_json(body, TOP)
+    return json_object(body)
 
 
 def _series_key_any(top: Column) -> Column:
