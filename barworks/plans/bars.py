@@ -12,6 +12,7 @@ from barworks.functions import formatting
 from barworks.operators import indicators, ranking, status
 from barworks.operators.lookup import filter_bars as _filter_bars
 from barworks.plans.sqltext import indicators_cte
+from barworks.session import scratch_path
 from barworks.sources.tables import read_table
 
 INDICATOR_OUT = ["sma_20", "sma_50", "sma_200", "daily_return", "volatility_10d", "volume_change", "rs_50"]
@@ -154,8 +155,14 @@ def distinct_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.distinct_symbols(_legacy(spark, tables_dir))
 
 
-def data_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per table and symbol: counts and time ranges, plus a total row per table."""
+def data_status_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per table and symbol: counts and time ranges, plus a total row per table.
+
+    The lake inventory and the newest rows of each table are written to ``out_dir``.
+    """
+    out = out_dir or scratch_path(spark, "status")
+    for name, part in data_status_extras(spark, tables_dir).items():
+        part.write.parquet(f"{out}/{name}")
     return status.data_status_report({"legacy": _legacy(spark, tables_dir), "v2": _bars(spark, tables_dir)})
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barworks.operators import merge, resample
 from barworks.plans.sqltext import bar_time_sql, is_nan_sql, nan_null_sql, number_sql
+from barworks.session import scratch_path
 from barworks.sources import payloads, provider, quotes
 from barworks.sources.tables import read_table
 
@@ -70,9 +71,13 @@ def _payloads(spark, tables_dir):
     return read_table(spark, tables_dir, "provider_payloads")
 
 
-def classify_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted / warned / rejected status of every provider payload."""
-    return payloads.classify_payloads(_payloads(spark, tables_dir))
+def classify_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted / warned / rejected status of every provider payload; rejected ones are also written apart."""
+    out = out_dir or scratch_path(spark, "classified")
+    payloads.classify_payloads(_payloads(spark, tables_dir)).write.parquet(f"{out}/payloads")
+    classified = spark.read.parquet(f"{out}/payloads")
+    classified.where("status != 'ok'").select("payload_id", F.col("status").alias("reason")).write.parquet(f"{out}/quarantine")
+    return classified
 
 
 def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,9 +95,11 @@ def parse_daily_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.parse_daily_json(_payloads(spark, tables_dir))
 
 
-def payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars of accepted payloads, notes kept as warnings (rejects: ``payload_quarantine``)."""
-    return payloads.ingest_payloads(_payloads(spark, tables_dir))[0]
+def payload_ingest(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Bars of accepted payloads, notes kept as warnings; rejected ones are written to ``quarantine_dir`` with a reason."""
+    accepted, rejected = payloads.ingest_payloads(_payloads(spark, tables_dir))
+    rejected.write.parquet(quarantine_dir or scratch_path(spark, "quarantine"))
+    return accepted
 
 
 def _quotes(spark, tables_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.operators import lake_merge, merge, reconcile, report, similar
+from barworks.operators import lake_merge, merge, outcomes, reconcile, report, similar
 from barworks.plans.refresh import LAKE_UPDATES_SQL
 from barworks.schemas import OHLCV
 from barworks.session import scratch_path
@@ -49,6 +49,11 @@ def similar_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar.similar_periods(bars, watch_list(read_table(spark, tables_dir, "symbols")))
 
 
+def analysis_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the prices of each saved analysis' symbols moved in the week after it."""
+    return outcomes.analysis_outcomes(read_table(spark, tables_dir, "analyses"), read_table(spark, tables_dir, "refreshed_bars"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _DIFFERS = " OR ".join(f"l.{c} IS DISTINCT FROM s.{c}" for c in OHLCV)
@@ -81,3 +86,13 @@ d AS (SELECT q.symbol, k.symbol AS match_symbol, k.timestamp AS match_end, k.id,
       FROM q JOIN k ON k.timestamp < q.start)
 SELECT symbol, CAST(rank AS INTEGER) AS rank, match_symbol, match_end, distance
 FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY distance, match_symbol, match_end, id) AS rank FROM d) WHERE rank <= 5"""
+
+ANALYSIS_OUTCOMES_SQL = """WITH p AS (SELECT symbol, CAST(CAST(timestamp AS DATE) AS TIMESTAMP) + INTERVAL 21 HOUR AS at, close
+  FROM refreshed_bars WHERE timeframe = 'daily' AND close IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, CAST(timestamp AS DATE) ORDER BY timestamp DESC, id DESC) = 1),
+a AS (SELECT id, unnest(list_distinct(symbols)) AS symbol, created_at, created_at + INTERVAL 7 DAY AS later FROM analyses),
+b AS (SELECT a.*, p.at AS base_at, p.close AS base_close FROM a ASOF LEFT JOIN p ON a.symbol = p.symbol AND a.created_at >= p.at),
+l AS (SELECT b.*, p.at AS later_at, p.close AS l FROM b ASOF LEFT JOIN p ON b.symbol = p.symbol AND b.later >= p.at),
+r AS (SELECT id, symbol, base_close, CASE WHEN later_at IS DISTINCT FROM base_at
+        AND EXISTS (SELECT 1 FROM p WHERE p.symbol = l.symbol AND p.at >= l.later) THEN l END AS later_close FROM l)
+SELECT *, CASE WHEN base_close <> 0 THEN (later_close / base_close - 1) * 100 END AS change_pct FROM r"""

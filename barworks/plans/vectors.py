@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.operators import vectors
+from barworks.operators import documents, ivf_index, vectors
 from barworks.operators.context import questions
+from barworks.session import scratch_path
+from barworks.sources.store import Store
 from barworks.sources.tables import read_table
 
 
@@ -35,11 +37,22 @@ def ivf_cells(spark: SparkSession, tables_dir: str, k: int = 16) -> DataFrame:
     return vectors.ivf_cells(_docs(spark, tables_dir), k)[0]
 
 
-def ivf_search(spark: SparkSession, tables_dir: str, k: int = 5, cells: int = 16, nprobe: int = 4) -> DataFrame:
-    """Approximate five nearest documents by Euclidean distance through IVF cells."""
-    docs = _docs(spark, tables_dir)
-    cell_df, centroids = vectors.ivf_cells(docs, cells)
-    return vectors.ivf_search(_questions(spark, tables_dir), docs, cell_df, centroids, k, nprobe)
+def ivf_search(spark: SparkSession, tables_dir: str, k: int = 5, index_dir: str | None = None) -> DataFrame:
+    """Approximate five nearest documents by Euclidean distance, from a stored index.
+
+    The index in ``index_dir`` is built once and used until the documents change.
+    """
+    index = Store(spark, index_dir or scratch_path(spark, "index"))
+    ivf_index.build_index(index, _docs(spark, tables_dir))
+    return ivf_index.search_index(index, _questions(spark, tables_dir), k)
+
+
+def build_document_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fill the retrieval store from saved analyses and stored bars; a repeated run embeds only what has changed."""
+    store = Store(spark, store_dir or scratch_path(spark, "document-store"))
+    documents.update_documents(store, documents.source_documents(read_table(spark, tables_dir, "analyses"),
+                                                                 read_table(spark, tables_dir, "legacy_bars")))
+    return documents.stored_documents(store)
 
 
 def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from barworks.functions.text import json_object
-from barworks.operators import exchanges, merge, similar
-from barworks.plans import questions, refresh, reports
+from barworks.operators import documents, exchanges, ivf_index, merge, similar
+from barworks.plans import bars, provider, questions, refresh, reports, vectors
 from barworks.schemas import OHLCV
 from barworks.sources import mirror
 from barworks.sources.store import Store
 from barworks.sources.tables import read_table
+from tests.compare import compare
 
 
 def smoothed(values, rate):
@@ -95,6 +96,52 @@ def test_exchanges_are_saved_once_and_whole(spark, data_root, tmp_path, monkeypa
     assert {(r.message_id, r.content) for r in copies.collect()} == {(r.message_id, r.answer) for r in first}
 
 
+def test_document_store_embeds_only_what_changed(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.01")
+    store = Store(spark, str(tmp_path / "store"))
+    first = vectors.build_document_store(spark, tables, store.root).collect()
+    analyses, legacy = (read_table(spark, tables, t) for t in ("analyses", "legacy_bars"))
+    months = {(r.symbol, r.timestamp.strftime("%Y-%m")) for r in legacy.collect()}
+    assert len(first) == len({(r.source, r.source_id) for r in first}) == analyses.count() + len(months)
+    found = documents.source_documents(analyses, legacy)
+    assert documents.update_documents(store, found) == 0 and store.versions() == [1]
+    one = min(r.source_id for r in first if r.source == "analysis")
+    edited = found.withColumn("content", F.when(F.col("source_id") == one, "new words").otherwise(F.col("content")))
+    assert documents.update_documents(store, edited) == 1
+    after = {(r.source, r.source_id): r.content for r in documents.stored_documents(store).collect()}
+    assert after == {(r.source, r.source_id): r.content for r in first} | {("analysis", one): "new words"}
+
+
+def test_month_documents_list_bars_in_order(spark):
+    rows = [("A", dt.datetime(2030, 1, d), i, 1.0, 2.0, 0.5, float(i), 7.0) for i, d in ((2, 3), (1, 3), (3, 1))]
+    bars_ = spark.createDataFrame(rows, "symbol string, timestamp timestamp_ntz, id long, open double, high double, low double, "
+                                        "close double, volume double")
+    found = documents.source_documents(spark.createDataFrame([], "id long, content string"), bars_).first()
+    line = "2030-01-0{} 00:00: Open $1.00, High $2.00, Low $0.50, Close ${}.00, Volume 7".format
+    assert (found.source_id, found.content) == ("A/2030-01", "\n".join(["A", line(1, 3), line(3, 1), line(3, 2)]))
+
+
+def test_the_vector_index_is_built_once(spark, data_root, tmp_path, monkeypatch):
+    tables = os.path.join(data_root, "sf0.01")
+    first = sorted(vectors.ivf_search(spark, tables, index_dir=str(tmp_path)).collect())
+    monkeypatch.setattr(ivf_index.vectors, "ivf_cells", None)
+    assert first and first == sorted(vectors.ivf_search(spark, tables, index_dir=str(tmp_path)).collect())
+
+
+def test_jobs_write_what_they_set_apart(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.01")
+    parts = refresh.lake_backfill_all(spark, tables, str(tmp_path / "backfill"))
+    assert not compare(parts["legacy"].select("symbol", "timestamp", *OHLCV), refresh.LAKE_BACKFILL_LEGACY_SQL, tables)
+    assert not compare(parts["rejected"], refresh.LAKE_REJECTED_FILES_SQL, tables)
+    provider.payload_ingest(spark, tables, str(tmp_path / "payloads"))
+    rejected = {tuple(r) for r in spark.read.parquet(str(tmp_path / "payloads")).collect()}
+    assert rejected == {tuple(r) for r in provider.payload_quarantine(spark, tables).collect()}
+    wrong = provider.classify_payloads(spark, tables, str(tmp_path / "classified")).where("status != 'ok'")
+    assert wrong.count() == spark.read.parquet(str(tmp_path / "classified/quarantine")).count() > 0
+    bars.data_status_report(spark, tables, str(tmp_path / "status"))
+    assert spark.read.parquet(str(tmp_path / "status/newest_v2")).count() == 3
+
+
 def test_objects_survive_byte_for_byte(spark, tmp_path):
     # Made-up objects: empty, with a byte-order mark and odd line ends, and keys that differ in case only.
     contents = {"a/b.csv": "x\r\ny\n\n", "a/B.csv": "", "a/ü ö%20.txt": "\ufeffé\t \x00", "top.gz": "plain", "_hidden/.x": " "}
