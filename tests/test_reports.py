@@ -14,7 +14,8 @@ from barworks.functions.text import json_object
 from barworks.operators import documents, exchanges, ivf_index, merge, similar
 from barworks.plans import bars, provider, questions, refresh, reports, vectors
 from barworks.schemas import OHLCV
-from barworks.sources import mirror
+from barworks.sources import compaction, mirror
+from barworks.sources.lake import read_lake_files
 from barworks.sources.store import Store
 from barworks.sources.tables import read_table
 from tests.compare import compare
@@ -142,6 +143,20 @@ def test_jobs_write_what_they_set_apart(spark, data_root, tmp_path):
     assert spark.read.parquet(str(tmp_path / "status/newest_v2")).count() == 3
 
 
+def test_a_backfill_from_compacted_files_gives_the_same_table(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # many tasks, so that series are cut
+    try:
+        bars_ = compaction.lake_bars(read_table(spark, tables, "lake_objects"))
+        written = compaction.write_series_files(bars_, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(written) == bars_.select("symbol", "timeframe").distinct().count() and max(r.parts for r in written) > 1
+    updates, rejected = reports.lake_merge.snapshot_updates(read_lake_files(spark, str(tmp_path), "*.csv"))
+    again = reports.lake_merge.replay_ohlcv(read_table(spark, tables, "warehouse_bars"), updates, reports.KEY)
+    assert rejected.count() == 0 and not compare(again.select(*reports.KEY, *OHLCV), refresh.LAKE_BACKFILL_SQL, tables)
+
+
 def test_objects_survive_byte_for_byte(spark, tmp_path):
     # Made-up objects: empty, with a byte-order mark and odd line ends, and keys that differ in case only.
     contents = {"a/b.csv": "x\r\ny\n\n", "a/B.csv": "", "a/ü ö%20.txt": "\ufeffé\t \x00", "top.gz": "plain", "_hidden/.x": " "}
