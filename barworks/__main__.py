@@ -9,9 +9,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from barworks.plans import bars, chat, lake, models, provider, questions, refresh, requests, vectors, warehouse
+from barworks.plans import (bars, chat, history, lake, models, monitoring, provider, questions, refresh, reports, requests,
+                            vectors, warehouse)
 
-MODULES = [bars, requests, provider, lake, chat, vectors, models, questions, refresh, warehouse]
+MODULES = [bars, requests, provider, lake, chat, vectors, models, questions, refresh, warehouse, monitoring, reports, history]
 
 
 def jobs() -> dict:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.operators import lake_merge, merge, outcomes, reconcile, report, similar
+from barworks.operators import cycles, lake_merge, market, merge, outcomes, reconcile, report, similar
 from barworks.plans.refresh import LAKE_UPDATES_SQL
 from barworks.schemas import OHLCV
 from barworks.session import scratch_path
@@ -54,6 +54,21 @@ def analysis_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.analysis_outcomes(read_table(spark, tables_dir, "analyses"), read_table(spark, tables_dir, "refreshed_bars"))
 
 
+def market_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's change over one, three and six months beside the whole market's."""
+    return market.market_comparison(read_table(spark, tables_dir, "refreshed_bars"))
+
+
+def price_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rising and falling phases of every stored series."""
+    return cycles.price_cycles(read_table(spark, tables_dir, "refreshed_bars"))
+
+
+def forecast_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every daily bar, the range that holds the next close in four of five cases."""
+    return market.forecast_range(read_table(spark, tables_dir, "refreshed_bars"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _DIFFERS = " OR ".join(f"l.{c} IS DISTINCT FROM s.{c}" for c in OHLCV)
@@ -96,3 +111,16 @@ l AS (SELECT b.*, p.at AS later_at, p.close AS l FROM b ASOF LEFT JOIN p ON b.sy
 r AS (SELECT id, symbol, base_close, CASE WHEN later_at IS DISTINCT FROM base_at
         AND EXISTS (SELECT 1 FROM p WHERE p.symbol = l.symbol AND p.at >= l.later) THEN l END AS later_close FROM l)
 SELECT *, CASE WHEN base_close <> 0 THEN (later_close / base_close - 1) * 100 END AS change_pct FROM r"""
+
+MARKET_COMPARISON_SQL = """WITH c AS (SELECT symbol, CAST(timestamp AS DATE) AS day, close FROM refreshed_bars
+  WHERE timeframe = 'daily' AND close > 0 AND lower(CAST(close AS VARCHAR)) <> 'nan'
+  QUALIFY row_number() OVER (PARTITION BY symbol, CAST(timestamp AS DATE) ORDER BY timestamp DESC, id DESC) = 1),
+r AS (SELECT *, close / lag(close) OVER (PARTITION BY symbol ORDER BY day) - 1 AS r, max(day) OVER (PARTITION BY symbol) AS newest FROM c),
+d AS (SELECT day, coalesce(avg(r), 0) AS mean FROM r GROUP BY day),
+i AS (SELECT day, product(1 + mean) OVER (ORDER BY day) AS level FROM d),
+p AS (SELECT r.*, level FROM r JOIN i USING (day)),
+a AS (SELECT p.*, m.months FROM p, (VALUES (1), (3), (6)) m(months) WHERE day <= newest - to_months(m.months)
+  QUALIFY row_number() OVER (PARTITION BY symbol, m.months ORDER BY day DESC) = 1)
+SELECT a.symbol, a.months, a.day AS start_date, z.day AS end_date, (z.close / a.close - 1) * 100 AS change_pct,
+       (z.level / a.level - 1) * 100 AS market_pct, (z.close / a.close - z.level / a.level) * 100 AS excess_pct
+FROM a JOIN p z ON z.symbol IS NOT DISTINCT FROM a.symbol AND z.day = a.newest"""

@@ -153,6 +153,13 @@ def ingest_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantine
 
 
+def accepted_points(payloads: DataFrame) -> DataFrame:
+    """Points of accepted payloads with their ``time`` as written and all that identifies the payload."""
+    good = _with_reason(payloads).where(F.col("_reason").isNull())
+    points = good.select("payload_id", "fetched_at", "function", "symbol", "interval", F.explode("_series").alias("time", "p"))
+    return points.select("payload_id", "fetched_at", "function", "symbol", "interval", "time", *_bar_columns(F.col("p")))
+
+
 #: Interval code and look-back of the history provider for each intraday interval.
 REFETCH = {"1min": ("1m", "1d"), "5min": ("5m", "5d"), "15min": ("15m", "5d"), "30min": ("30m", "5d")}
 
