@@ -9,6 +9,7 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +21,8 @@ BYTE_KINDS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"01
 STATISTICS = len(BYTE_KINDS) + 7
 #: Random features, folds that calibrate each other, and bins of raw scores.
 FEATURES, FOLDS, BINS = 160, 4, 2000
-#: Labelled rows are summed in so many tasks, which bounds what the driver gets.
-TASKS = 12
+#: Least number of tasks that sum labelled rows, and the most rows that one of them sums.
+TASKS, TASK_ROWS = 12, 100_000
 
 
 def text_statistics(text: Column) -> Column:
@@ -91,16 +92,31 @@ def isotonic_levels(bins: np.ndarray, counts: np.ndarray, positives: np.ndarray)
     return np.interp(np.arange(BINS + 1), middle, [good / n for good, n, _, _ in blocks])
 
 
+def add_in_rounds(sums: DataFrame, parts: int, most: int = TASKS) -> np.ndarray:
+    """The sum of the arrays of doubles of ``parts`` tasks (``part``, ``sums``).
+
+    Groups of at most ``most`` arrays are added by tasks until no more than that are left for the driver.
+    """
+    def add(key: tuple, group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer()) for x in group["sums"])
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "sums": pa.array([total.tobytes()], pa.binary())})
+
+    while parts > most:
+        parts = -(-parts // most)
+        sums = sums.withColumn("part", (F.col("part") % parts).cast("int")).groupBy("part").applyInArrow(add, "part int, sums binary")
+    return sum(np.frombuffer(r["sums"]) for r in sums.toLocalIterator())
+
+
 def fit_quality(labelled: DataFrame) -> QualityModel:
     """Fit on rows with ``statistics``, ``label`` (0 or 1) and ``fold`` (0 to 3).
 
-    Each task sums the normal equations of its rows; the driver adds a fixed
-    number of small matrices and solves them.  The calibration sees only
+    Each task sums the normal equations of its rows, and tasks add these up until
+    the driver gets a fixed number of small matrices to solve.  The calibration sees only
     scores of models that were fitted without the row's fold.  Rows without a label
     are left out; with no labelled row at all, every score is 0.5.
     """
     rows = written(labelled.where("label is not null and statistics is not null")
-                   .select("statistics", F.col("label").cast("double").alias("label"), "fold").repartition(TASKS), "labelled")
+                   .select("statistics", F.col("label").cast("double").alias("label"), "fold"), "labelled")
     moments = rows.select(*(f(F.col("statistics")[i]) for f in (F.avg, F.stddev_pop) for i in range(STATISTICS))).first()
     size = FEATURES + 1
     model = QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS), np.zeros((size, FOLDS + 1)), np.full(BINS + 1, 0.5))
@@ -116,10 +132,11 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
             both = np.hstack([z, b["label"].to_numpy()[:, None]])
             for k in range(FOLDS):
                 sums[k] += z[fold == k].T @ both[fold == k]
-        yield pa.record_batch([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
+        part = TaskContext.get().partitionId()
+        yield pa.record_batch([pa.array([part], pa.int32()), pa.array([sums.tobytes()], pa.binary())], names=["part", "sums"])
 
-    sums = sum(np.frombuffer(r["sums"]).reshape(FOLDS, size, size + 1)
-               for r in rows.mapInArrow(add_up, "sums binary").toLocalIterator())
+    parts = max(TASKS, -(-rows.count() // TASK_ROWS))
+    sums = add_in_rounds(rows.repartition(parts).mapInArrow(add_up, "part int, sums binary"), parts).reshape(FOLDS, size, size + 1)
     total = sums.sum(axis=0)
     for k in range(FOLDS + 1):
         left = total - sums[k] if k < FOLDS else total

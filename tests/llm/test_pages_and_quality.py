@@ -153,3 +153,18 @@ def test_quality_model_separates_held_out_texts(spark):
 def test_isotonic_levels_pool_neighbours_out_of_order():
     levels = quality.isotonic_levels(np.array([0.0, 1000, 1500, 2000]), np.ones(4), np.array([0.0, 1, 0, 1]))
     assert levels[0] == 0 and levels[1250] == 0.5 and levels[2000] == 1 and (np.diff(levels) >= 0).all()
+
+
+def test_sums_of_many_tasks_are_added_in_rounds(spark):
+    arrays = np.random.default_rng(3).integers(0, 100, (150, 7)).astype(float)
+    rows = spark.createDataFrame([(i, bytearray(a.tobytes())) for i, a in enumerate(arrays)], "part int, sums binary")
+    assert quality.add_in_rounds(rows, 150, 4).tolist() == arrays.sum(axis=0).tolist()
+
+
+def test_quality_model_is_the_same_from_many_tasks(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    rows = spark.createDataFrame([(random.normal(i % 2, 1, quality.STATISTICS).tolist(), i % 2, i % 3 % 4) for i in range(600)],
+                                 "statistics array<double>, label int, fold int")
+    one = quality.fit_quality(rows)
+    monkeypatch.setattr(quality, "TASK_ROWS", 10)
+    assert np.allclose(one.weights, quality.fit_quality(rows).weights, atol=1e-6)
