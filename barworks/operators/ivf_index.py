@@ -14,12 +14,15 @@ DOCUMENTS, CENTROIDS = "documents", "centroids"
 SCHEMA = "doc_id BIGINT, embedding ARRAY<FLOAT>, cell INT"
 HITS = "message_id BIGINT, rank INT, doc_id BIGINT, distance DOUBLE"
 CENTROID_SCHEMA = "cell INT, centroid ARRAY<DOUBLE>"
+#: Documents per cell that the centroids are fitted on, and iterations of that fit.
+FITTED_PER_CELL, FIT_ITERATIONS = 100, 20
 
 
 def build_index(store: Store, docs: DataFrame) -> bool:
     """Index the documents unless the store has an index of the same ones; returns whether it was built.
 
     The number of cells is the square root of the number of documents, so cells and their number grow alike.
+    Centroids are fitted on at most about ``FITTED_PER_CELL`` documents for each cell; all documents are indexed.
     """
     usable = docs.where("embedding is not null").select("doc_id", "embedding")
     count, digest = usable.agg(F.count(F.lit(1)), F.sum(F.xxhash64("doc_id", "embedding").cast("decimal(20,0)"))).first()
@@ -30,7 +33,8 @@ def build_index(store: Store, docs: DataFrame) -> bool:
     if not count:
         store.commit(state, {DOCUMENTS: {}, CENTROIDS: {}}, applied={"indexed": mark})
         return True
-    cells, centroids = vectors.ivf_cells(usable, max(1, round(math.sqrt(count))))
+    number = max(1, round(math.sqrt(count)))
+    cells, centroids = vectors.ivf_cells(usable, number, max_iter=FIT_ITERATIONS, sample=FITTED_PER_CELL * number / count)
     rows = usable.join(cells, "doc_id").withColumn("bucket", F.col("cell")).repartition("cell")
     middle = store.spark.createDataFrame(list(enumerate(centroids)), CENTROID_SCHEMA)
     emptied = {bucket: [] for bucket in state["tables"].get(DOCUMENTS, {})}
@@ -44,6 +48,7 @@ def search_index(store: Store, questions: DataFrame, k: int = 5, share: float =
     centroids = [r.centroid for r in store.read(state, CENTROIDS, CENTROID_SCHEMA).orderBy("cell").collect()]
     if not centroids:
         return store.spark.createDataFrame([], HITS)
-    probes = vectors.nearest_cells(questions.select("message_id", "embedding"), centroids, math.ceil(share * len(centroids)))
-    cells = [str(r.cell) for r in probes.select("cell").distinct().collect()]
-    return vectors.knn(probes, store.read(state, DOCUMENTS, SCHEMA, cells), k, "l2", key=["cell"]).withColumnRenamed("score", "distance")
+    nprobe = math.ceil(share * len(centroids))
+    cells = [str(r.cell) for r in vectors.nearest_cells(questions, centroids, nprobe).collect()]
+    found = vectors.knn(questions, store.read(state, DOCUMENTS, SCHEMA, cells), k, "l2", probes=(centroids, nprobe))
+    return found.withColumnRenamed("score", "distance")

@@ -61,6 +61,19 @@ def test_blocked_search_equals_single_block(spark, data_root, monkeypatch):
     assert [r[:3] for r in whole] == [r[:3] for r in blocked]
 
 
+def test_an_index_search_hands_each_question_on_once_per_block(spark, monkeypatch):
+    """However many cells a question probes, its row isn't copied for each."""
+    rng = np.random.default_rng(6)
+    rows = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(300)], "doc_id long, embedding array<float>")
+    cells, centroids = vectors.ivf_cells(rows, 16, max_iter=5, sample=0.5)
+    assert cells.count() == 300
+    seen = []
+    monkeypatch.setattr(vectors, "_block_ids", lambda n, ids=vectors._block_ids: (seen.append(n), ids(n))[1])
+    questions = rows.withColumnRenamed("doc_id", "message_id")
+    found = vectors.ivf_search(questions, rows, cells, centroids, 1, nprobe=16).collect()
+    assert seen[0] == 1 and all(r.message_id == r.doc_id and r.distance == 0 for r in found) and len(found) == 300
+
+
 def test_ivf_search_recall_and_true_distances(spark, data_root):
     tables = _tables(data_root, "sf0.1")
     truth = {}
