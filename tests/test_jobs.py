@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,30 @@ def test_blocked_search_equals_single_block(spark, data_root, monkeypatch):
     assert [r[:3] for r in whole] == [r[:3] for r in blocked]
 
 
+def _largest_array(left, right, monkeypatch):
+    """Most cells of any array of scores while one block of questions meets one of documents."""
+    sizes, add = [], vectors._Best.add
+    monkeypatch.setattr(vectors._Best, "add", lambda best, rows, ids, docs: (sizes.append(len(rows) * len(ids)), add(best, rows, ids, docs)))
+    found = vectors._search(3, "cosine", None)(left, right)
+    return max(sizes), found
+
+
+def test_a_search_task_scores_in_tiles_and_survives_many_copies(monkeypatch):
+    rng = np.random.default_rng(5)
+    docs = np.vstack([rng.normal(size=(9000, 4)), np.ones((9000, 4))])  # half of them are copies of one vector
+    questions = np.vstack([rng.normal(size=(600, 4)), np.ones((1, 4))])
+    left, right = (pa.table({"id": np.arange(len(v)), "v": list(v)}) for v in (questions, docs))
+    largest, found = _largest_array(left, right, monkeypatch)
+    assert largest <= vectors.CHUNK * vectors.TILE
+    unit = docs / np.linalg.norm(docs, axis=1)[:, None]
+    hits = {}
+    for q, d in zip(found["qid"].to_pylist(), found["did"].to_pylist(), strict=True):
+        hits.setdefault(q, []).append(d)
+    assert hits[600] == [9000, 9001, 9002]
+    for q in range(0, 600, 50):
+        assert hits[q] == np.lexsort((np.arange(len(docs)), -(unit * questions[q]).sum(axis=1).round(12)))[:3].tolist()
+
+
 def test_an_index_search_hands_each_question_on_once_per_block(spark, monkeypatch):
     """However many cells a question probes, its row isn't copied for each."""
     rng = np.random.default_rng(6)
