@@ -86,6 +86,14 @@ def test_a_search_task_scores_in_tiles_and_survives_many_copies(monkeypatch):
         assert hits[q] == np.lexsort((np.arange(len(docs)), -(unit * questions[q]).sum(axis=1).round(12)))[:3].tolist()
 
 
+def test_retrieved_texts_are_the_same_from_many_blocks(spark, data_root, monkeypatch):
+    tables = _tables(data_root)
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 37)
+    monkeypatch.setattr(vectors, "DOC_BLOCK", 23)
+    monkeypatch.setattr(vectors, "TILE", 7)
+    assert not compare(pv.retrieved_context(spark, tables), pv.RETRIEVED_CONTEXT_SQL, tables)
+
+
 def test_an_index_search_hands_each_question_on_once_per_block(spark, monkeypatch):
     """However many cells a question probes, its row isn't copied for each."""
     rng = np.random.default_rng(6)
