@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -10,6 +11,8 @@ from tokenizers import Tokenizer
 
 # Letters whose lower case is one letter, then ASCII marks without the apostrophe.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+#: Such letters in lower case: nothing to normalise or split.
+LOWER_LETTERS = re.compile(r"[a-zß-öø-ÿ]+").fullmatch
 PROBE = "It's 12 o'clock, 'Tis  Öl!! a_b (x)...\n<|endoftext|> été $$$ ÀB,c"
 
 
@@ -18,15 +21,19 @@ class _Parts(dict):
 
     def __init__(self, tokenizer: Tokenizer, limit: int):
         self.tokenizer, self.limit = tokenizer, limit
+        self.tokenize = tokenizer.model.tokenize
+        # How the vocabulary writes each letter, which the tokenizer would look up for every word.
+        split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda c: [(c, (0, 1))]
+        self.written = {ord(c): split(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        if part.isascii() and part.isalpha() and part.islower():  # nothing to normalise or split
-            ids = [token.id for token in self.tokenizer.model.tokenize(part)]
+        if LOWER_LETTERS(part):
+            ids = [token.id for token in self.tokenize(part if part.isascii() else part.translate(self.written))]
         else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        self[part] = out = np.array(ids, dtype="<u4").tobytes()
+        self[part] = out = struct.pack(f"<{len(ids)}I", *ids)
         return out
 
 
@@ -39,7 +46,9 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        if plain := PLAIN_WORD(word):
+        if word.isascii() and word.isalpha():
+            out = self.parts[word.lower()]
+        elif plain := PLAIN_WORD(word):
             out = self.parts[plain[1].lower()] + (self.parts[plain[2]] if plain[2] else b"")
         else:
             out = self.parts[word]

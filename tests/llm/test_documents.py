@@ -152,6 +152,15 @@ def test_word_encoder_forgets_without_harm(plain, ids, vocabulary):
     assert {i: np.frombuffer(encoder.encode(t), "<u4").tolist() for i, t in plain.items()} == ids
 
 
+def test_accented_words_skip_the_slow_path(vocabulary):
+    encoder = tokens.WordEncoder(vocabulary)
+    letters = "".join(map(chr, range(0xC0, 0x100))).replace("×", "").replace("÷", "")
+    text = f"Élèves señor STRAßE ÿ {letters} {' '.join(letters)}"
+    whole = encoder._words.parts.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder._words.parts.tokenizer = None  # only single words may be looked up from here on
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
+
+
 def test_packing_places_each_id_once(docs, ids, vocabulary, no_docs):
     pieces_of, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs, vocabulary, end_id=1, capacity=64, open_windows=4).collect():
