@@ -64,7 +64,7 @@ class WordEncoder:
     as little-endian unsigned 32-bit integers.  At most ``words`` and ``parts`` are remembered.
     """
 
-    def __init__(self, path: str, words: int = 250_000, parts: int = 600_000):
+    def __init__(self, path: str, words: int = 1_000_000, parts: int = 1_000_000):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()

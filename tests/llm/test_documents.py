@@ -7,6 +7,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -161,6 +162,14 @@ def test_accented_words_skip_the_slow_path(vocabulary):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
 
+def test_many_different_words_are_remembered(vocabulary):
+    encoder = tokens.WordEncoder(vocabulary)
+    text = " ".join(map("".join, islice(product("abcdefghijklmnopqrstuvwxyz", repeat=4), 400_000)))  # made up for the test
+    first = encoder.encode(text)
+    encoder._words.parts = None  # nothing may be put together anew
+    assert encoder.encode(text) == first
+
+
 def test_packing_places_each_id_once(docs, ids, vocabulary, no_docs):
     pieces_of, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs, vocabulary, end_id=1, capacity=64, open_windows=4).collect():
