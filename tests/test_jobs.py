@@ -17,6 +17,7 @@ from barworks.operators import completion, vectors
 from barworks.operators import model as m
 from barworks.plans import bars, chat, lake, models, questions, refresh, requests
 from barworks.plans import vectors as pv
+from barworks.session import LISTING_TASKS
 from barworks.sources import snapshots
 from barworks.sources.lake import read_lake_files, snapshot_manifest
 from barworks.sources.store import Conflict, Store
@@ -211,6 +212,26 @@ def test_stream_in_any_order_equals_the_batch_replay(spark, data_root, tmp_path)
     assert not compare(streamed, refresh.LAKE_BACKFILL_SQL, tables)
 
 
+def test_many_lake_files_need_few_listing_tasks(spark, tmp_path):
+    for i in range(60):  # made up for this test
+        path = tmp_path / "lake" / f"S{i % 5}" / "daily" / f"2030-01-01_{i // 60:02d}-{i % 60:02d}-00.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"timestamp,close\n{dt.date(2030, 1, 1) + dt.timedelta(days=i)},{i}.5\n", encoding="utf-8")
+    context = spark.sparkContext
+    context.setJobGroup("before the ingest", "marks the first job")
+    spark.range(1).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    job = max(tracker.getJobIdsForGroup("before the ingest"))
+    state, quarantine, ckpt = (str(tmp_path / x) for x in ("state", "quarantine", "ckpt"))
+    ingest.ingest_lake(spark, str(tmp_path / "lake"), state, quarantine, ckpt)
+    assert sorted(r.close for r in ingest.ingested_bars(spark, state).collect()) == [i + 0.5 for i in range(60)]
+    tasks = []
+    while info := tracker.getJobInfo(job := job + 1):
+        tasks += [stage.numTasks for stage in map(tracker.getStageInfo, info.stageIds) if stage]
+    assert len(tasks) > 5 and max(tasks) <= LISTING_TASKS
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_series(spark, tmp_path):
     def snapshot(path, symbol, close, line=1):
         return path, symbol, "daily", dt.datetime(2030, 1, line), 1.0, 1.0, 1.0, close, 1.0, ["close"]
